@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.session import checkpoint_dir
+
 _PART = "__part"
 _POS = "__pos"
 
@@ -33,6 +35,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "r
     read the same partitions, whatever adaptive execution or a retried task
     would otherwise change.
     """
+    checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark import schemas, tables
+from waymark.session import checkpoint_dir
 from waymark.operators import golden, reports, staging, survivorship
 from waymark.sources import archives, members, places
 
@@ -36,6 +37,7 @@ def golden_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """Member texts of every archive file, read once and checkpointed so later steps never re-read bytes."""
+    checkpoint_dir(spark)
     return members.scan_members(tables.takeout_files(spark, folder)).checkpoint(eager=True)
 
 
