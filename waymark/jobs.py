@@ -22,9 +22,12 @@ DEFAULT_AS_OF_MS = 1704067200000  # 2024-01-01T00:00:00Z
 # ---------------------------------------------------------------- shared inputs
 
 
-def history(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged history: the extraction log deduplicated as staging stores it."""
-    return staging.dedupe_observations(tables.observations(spark, folder))
+def history(spark: SparkSession, folder: str, *values: str) -> DataFrame:
+    """The staged history: the extraction log deduplicated as staging stores it.
+
+    Naming ``values`` carries only those value columns besides the key.
+    """
+    return staging.dedupe_observations(tables.observations(spark, folder), list(values) if values else None)
 
 
 def candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +172,7 @@ def unpromoted_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_list_places(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.multi_list_places(history(spark, folder))
+    return reports.multi_list_places(history(spark, folder, "name"))
 
 
 def multi_list_sorted(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,11 +184,11 @@ def multi_list_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_links(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.place_links(history(spark, folder))
+    return reports.place_links(history(spark, folder, "latitude", "longitude"))
 
 
 def display_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.display_fields(history(spark, folder))
+    return reports.display_fields(history(spark, folder, "name", "latitude", "longitude"))
 
 
 def completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,15 +200,15 @@ def incomplete_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_lifespan(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.place_lifespan(history(spark, folder))
+    return reports.place_lifespan(history(spark, folder, "created_at"))
 
 
 def list_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.list_membership_changes(history(spark, folder))
+    return reports.list_membership_changes(history(spark, folder, "created_at"))
 
 
 def name_variants_per_place(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.name_variants_per_place(history(spark, folder))
+    return reports.name_variants_per_place(history(spark, folder, "name"))
 
 
 def suspect_duplicate_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,11 +216,11 @@ def suspect_duplicate_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_sizes_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.list_sizes_by_month(history(spark, folder))
+    return reports.list_sizes_by_month(history(spark, folder, "created_at"))
 
 
 def approx_place_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_place_counts(history(spark, folder))
+    return reports.approx_place_counts(history(spark, folder, "created_at"))
 
 
 def promotion_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +246,7 @@ def lookup_axis_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_cids(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.malformed_cids(history(spark, folder))
+    return reports.malformed_cids(history(spark, folder, "cid"))
 
 
 def out_of_range_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +254,7 @@ def out_of_range_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def priority_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.priority_rule_differences(history(spark, folder))
+    return reports.priority_rule_differences(history(spark, folder, "created_at"))
 
 
 def late_archives(spark: SparkSession, folder: str) -> DataFrame:

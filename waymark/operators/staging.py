@@ -53,19 +53,23 @@ def first_per_key(
     )
 
 
-def dedupe_observations(observations: DataFrame) -> DataFrame:
+def dedupe_observations(observations: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
     """The staged history of a batch: first record per (cid, type, archive_id).
 
     "First" is the lowest member position, then the lowest ordinal, so exact
     re-extracted copies collapse and later repeats of a key in a member are
-    skipped. NaN coordinates are stored as NULL.
+    skipped. NaN coordinates are stored as NULL. ``values`` limits the carried
+    value columns to those a consumer needs, so the scan can skip the others.
     """
-    rows = normalize_missing(observations)
+    rows = normalize_missing(observations) if values is None or {"latitude", "longitude"} & set(values) else observations
     if "member_pos" not in rows.columns:
         rows = rows.withColumn("member_pos", member_position("member"))
-    values = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]
-    staged = first_per_key(rows, HISTORY_KEY, ["member_pos", "ordinal"], values)
-    return staged.select(*HISTORY_COLUMNS)
+    carried = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY and (values is None or c in values)]
+    if not carried:
+        staged = rows.select(*HISTORY_KEY).distinct()
+    else:
+        staged = first_per_key(rows, HISTORY_KEY, ["member_pos", "ordinal"], carried)
+    return staged.select(*[c for c in HISTORY_COLUMNS if c in HISTORY_KEY or c in carried])
 
 
 def rows_to_append(history: DataFrame | None, observations: DataFrame) -> DataFrame:
