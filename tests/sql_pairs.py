@@ -45,5 +45,6 @@ PAIRS = {
     "lookup_usage": (jobs.lookup_usage, q.LOOKUP_USAGE_SQL),
     "lookup_axis_audit": (jobs.lookup_axis_audit, q.LOOKUP_AXES_SQL),
     "late_archives": (jobs.late_archives, q.LATE_ARCHIVES_SQL),
+    "unloaded_archives": (jobs.unloaded_archives, q.UNLOADED_ARCHIVES_SQL),
     "constraint_violations": (jobs.constraint_violations, q.CONSTRAINT_VIOLATIONS_SQL),
 }

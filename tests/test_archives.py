@@ -173,3 +173,36 @@ def test_end_to_end_load_twice_changes_nothing(spark, files, tmp_path):
     assert store.registry.read().count() == 1
     assert {r.reason for r in store.quarantine.read().collect()} == {"no_timestamp", "bad_json", "missing_member", "not_zip"}
     assert store.quarantine.read().count() == 6
+
+
+def test_streaming_ingest_equals_batch_load(spark, files, tmp_path):
+    from waymark.streaming.ingest import start_ingest
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for r in files.collect():
+        (inbox / r.path.rsplit("/", 1)[1]).write_bytes(r.content)
+    entries = spark.createDataFrame([], schemas.COORDINATE_ENTRIES)
+
+    def fresh_store(name):
+        store = PlaceStore(spark, str(tmp_path / name))
+        store.seed(
+            spark.createDataFrame([], schemas.ARCHIVES),
+            spark.createDataFrame([], schemas.OBSERVATIONS),
+            spark.createDataFrame([], schemas.GOLDEN),
+        )
+        return store
+
+    streamed = fresh_store("streamed")
+    query = start_ingest(spark, str(inbox), streamed, entries, str(tmp_path / "ck"), max_files_per_trigger=1)
+    query.awaitTermination()
+    batch = fresh_store("batch")
+    takeout_elt(files, batch, entries)
+
+    def rows(store):
+        return sorted((r.cid, r.type, r.name) for r in store.history.read().collect())
+
+    assert rows(streamed) == rows(batch)
+    assert sorted(tuple(r)[:3] for r in streamed.golden.read().collect()) == sorted(
+        tuple(r)[:3] for r in batch.golden.read().collect()
+    )

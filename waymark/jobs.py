@@ -257,6 +257,10 @@ def priority_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     return reports.priority_rule_differences(history(spark, folder, "created_at"))
 
 
+def unloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unloaded_archives(tables.archive_registry(spark, folder), tables.observations(spark, folder))
+
+
 def late_archives(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_archives(tables.archive_registry(spark, folder))
 

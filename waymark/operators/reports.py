@@ -407,6 +407,15 @@ def late_archives(registry: DataFrame) -> DataFrame:
     )
 
 
+def unloaded_archives(registry: DataFrame, observations: DataFrame) -> DataFrame:
+    """Registered archives with no record in the extraction log: registered is not loaded, so re-run them."""
+    loaded = observations.select("archive_id").distinct()
+    return (
+        registry.join(loaded, registry["id"] == loaded["archive_id"], "left_anti")
+        .select("id", "path", "hash", "created_at")
+    )
+
+
 def valid_places_by_name(golden: DataFrame) -> DataFrame:
     """Golden rows numbered by name, then cid, then type (code-point order)."""
     numbered = with_row_number(golden, ["name", "cid", "type"])

@@ -477,6 +477,11 @@ SELECT l.cid,
 FROM l JOIN bc USING (cid) WHERE bc.latitude IS NOT NULL AND bc.longitude IS NOT NULL"""
 )
 
+UNLOADED_ARCHIVES_SQL = """
+SELECT id, path, hash, created_at FROM archive_registry ar
+WHERE NOT EXISTS (SELECT 1 FROM place_observations po WHERE po.archive_id = ar.id)
+"""
+
 LATE_ARCHIVES_SQL = """
 SELECT id, path, created_at, newest_earlier, newest_earlier - created_at AS lag_ms FROM (
   SELECT *, max(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_earlier

@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Each record of the archive readers is a whole archive, so Arrow batches are kept to a few records.
+ARCHIVES_PER_ARROW_BATCH = 64
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local session without one gets a new temporary folder."""
     sc = spark.sparkContext
@@ -41,5 +45,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wayma
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARCHIVES_PER_ARROW_BATCH))
         .getOrCreate()
     )

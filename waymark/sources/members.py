@@ -137,7 +137,10 @@ def scan_members(files: DataFrame, requested: Sequence[str] = schemas.REQUESTED_
     """One row per archive file and requested member: its hash, the matching entry and its text.
 
     ``zip_ok`` is false when the bytes are not a readable ZIP; ``entry`` and
-    ``text`` are NULL when no entry name ends with the requested name.
+    ``text`` are NULL when no entry name ends with the requested name. Each
+    input record is a whole archive, so sessions running this should keep
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` small (see
+    :data:`waymark.session.ARCHIVES_PER_ARROW_BATCH`).
     """
     scan = _member_rows(tuple(requested))
     return files.select("path", "content").mapInArrow(scan, MEMBER_SCHEMA)
