@@ -317,7 +317,7 @@ def cid_from_url(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_hex_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = places.csv_rows(archive_members(spark, folder)).where("parse_ok")
+    rows = places.csv_rows(archive_members(spark, folder)).where(F.col("parse_ok") & F.col("ordinal").isNotNull())
     return rows.select("path", "member", "ordinal", "url", "valid")
 
 

@@ -211,6 +211,10 @@ def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, False, None, None, None, None)):
                     cols[k].append(v)
                 continue
+            if not parsed:
+                # A readable member without records still gets one row, so it counts as 0 records.
+                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, None, None, None, None)):
+                    cols[k].append(v)
             for ordinal, title, url, extra in parsed:
                 for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, ordinal, title, url, extra)):
                     cols[k].append(v)
@@ -218,5 +222,9 @@ def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def csv_records(member_texts: DataFrame) -> DataFrame:
-    """One row per record of each CSV member text; ``parse_ok = false`` (one row) when it cannot be read."""
+    """One row per record of each CSV member text.
+
+    A member that cannot be read gives one row with ``parse_ok = false``; a
+    readable member without records gives one row with a NULL ordinal.
+    """
     return member_texts.select("path", "hash", "member", "member_pos", "text").mapInArrow(_record_rows, RECORD_SCHEMA)
