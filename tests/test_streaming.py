@@ -40,3 +40,14 @@ def test_staging_stream_takes_smaller_ordinal_from_later_batch(spark, tmp_path):
     spark.createDataFrame(second, schemas.OBSERVATIONS).write.mode("append").parquet(str(landing))
     stream.start(str(landing), str(tmp_path / "ck")).awaitTermination()
     assert [(r.name, r.latitude) for r in stream.history().collect()] == [("earlier", 2.0)]
+
+
+def test_compaction_keeps_the_latest_rows(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(spark, sf0001, landing, 6)
+    stream = StagingStream(spark, str(tmp_path / "state"), multi_list=True, compact_every=2)
+    stream.start(landing, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    assert stream.staged.snapshots.current_version() is not None
+    batch_history = jobs.history(spark, sf0001)
+    assert canonical(stream.history()) == canonical(batch_history)
+    assert canonical(stream.multi_list_places()) == canonical(reports.multi_list_places(batch_history))

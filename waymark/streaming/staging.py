@@ -5,9 +5,9 @@ state store by a streaming aggregation: the minimum of a struct led by
 (member position, ordinal). A smaller ordinal arriving in a later batch
 therefore still wins, restarts resume from the checkpoint, and exact copies
 never add anything. In update mode each micro-batch emits only the keys it
-touched; ``foreachBatch`` writes them to ``<root>/staged/batch=<id>``,
+touched; ``foreachBatch`` writes them to ``<root>/staged/changes/batch=<id>``,
 replacing that folder if the batch is replayed. The current history is the
-latest row per key across those folders.
+latest row per key across those folders, periodically compacted.
 
 Two consumers run inside the same ``foreachBatch``:
 
@@ -71,29 +71,51 @@ def first_rows(stream: DataFrame) -> DataFrame:
 
 
 class StagedLog:
-    """Per-batch change folders of a keyed table; the current table is the latest row per key."""
+    """Per-batch change folders of a keyed table; the current table is the latest row per key.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: tuple[str, ...]):
+    Every ``compact_every`` batches the current table is published as a
+    compacted snapshot (a :class:`VersionedTable` carrying the batch it
+    covers), and later reads take that snapshot plus only the newer batch
+    folders, so read cost stays bounded however long the stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: tuple[str, ...], compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
+        self.compact_every = compact_every
+        self.with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+        self.snapshots = VersionedTable(spark, f"{self.root}/compacted", self.with_batch)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.snapshots.publish(self._latest(self.changes()).withColumn("batch", F.lit(batch_id).cast("long")))
 
     def changes(self) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
+        snapshot = self.snapshots.read()
+        # Every row of a snapshot carries the batch it covers, so one row tells.
+        top = snapshot.select("batch").limit(1).first()
+        covered = top.batch if top is not None else None
         try:
-            return self.spark.read.schema(schema).option("basePath", self.root).parquet(f"{self.root}/batch=*")
+            newer = self.spark.read.schema(self.with_batch).option("basePath", f"{self.root}/changes").parquet(
+                f"{self.root}/changes/batch=*"
+            )
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            newer = self.spark.createDataFrame([], self.with_batch)
+        if covered is not None:
+            newer = newer.where(F.col("batch") > F.lit(covered))
+        return snapshot.unionByName(newer)
 
-    def current(self) -> DataFrame:
+    def _latest(self, changes: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.key]
-        latest = self.changes().groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("v"))
         return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
 
+    def current(self) -> DataFrame:
+        return self._latest(self.changes())
+
 
 class StagingStream:
     """Checkpointed staging of an extraction-log folder, with optional report and golden refresh."""
@@ -105,11 +127,16 @@ class StagingStream:
         multi_list: bool = False,
         golden_table: VersionedTable | None = None,
         entries: DataFrame | None = None,
+        compact_every: int = 20,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.staged = StagedLog(spark, f"{self.root}/staged", schemas.HISTORY, HISTORY_KEY)
-        self.multi = StagedLog(spark, f"{self.root}/multi_list", MULTI_LIST, ("archive_id", "cid")) if multi_list else None
+        self.staged = StagedLog(spark, f"{self.root}/staged", schemas.HISTORY, HISTORY_KEY, compact_every)
+        self.multi = (
+            StagedLog(spark, f"{self.root}/multi_list", MULTI_LIST, ("archive_id", "cid"), compact_every)
+            if multi_list
+            else None
+        )
         self.golden = golden_table
         self.entries = entries
 
