@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark import schemas, tables
-from waymark.session import checkpoint_dir
+from waymark.plans import publish
+from waymark.plans.storage import AppendTable, VersionedTable
+from waymark.session import checkpoint_dir, work_dir
 from waymark.operators import golden, reports, staging, survivorship
 from waymark.sources import archives, members, places
 
@@ -52,7 +54,10 @@ def normalize_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_places(spark: SparkSession, folder: str) -> DataFrame:
-    return history(spark, folder)
+    """Append the extraction log to a new, empty history table and return what it holds."""
+    table = AppendTable(spark, f"{work_dir(spark, 'stage')}/history", schemas.HISTORY)
+    publish.append_history(table, tables.observations(spark, folder))
+    return table.read()
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +65,9 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    entries = tables.coordinate_entries(spark, folder)
-    staging.check_lookup_entries(entries)
-    return staging.load_coordinates(entries)
+    """Load the hand-entered entries into a new, empty lookup; the rows loaded, with their counts."""
+    lookup = AppendTable(spark, f"{work_dir(spark, 'lookup')}/lookup", schemas.LOOKUP)
+    return publish.load_lookup(lookup, tables.coordinate_entries(spark, folder))
 
 
 def filter_located(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +123,11 @@ def promotion_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_valid_places(spark: SparkSession, folder: str) -> DataFrame:
-    return golden_after_upsert(spark, folder)
+    """Publish the upsert of the candidates into a copy of the published table, skipping nameless ones."""
+    table = VersionedTable(spark, f"{work_dir(spark, 'golden')}/golden", schemas.GOLDEN)
+    table.publish(tables.published_places(spark, folder))
+    publish.publish_upsert(table, candidates(spark, folder), on_invalid="skip")
+    return table.read()
 
 
 def promote_one_row_per_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +143,13 @@ def stale_golden_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_manual_places(spark: SparkSession, folder: str) -> DataFrame:
-    table, _ = golden.insert_manual(tables.published_places(spark, folder), tables.manual_places(spark, folder))
-    return table
+    """Publish the golden table with accepted manual rows; rejected rows go to a side table."""
+    root = work_dir(spark, "manual")
+    accepted, rejected = golden.insert_manual(tables.published_places(spark, folder), tables.manual_places(spark, folder))
+    AppendTable(spark, f"{root}/rejected", rejected.schema).append(rejected)
+    table = VersionedTable(spark, f"{root}/golden", schemas.GOLDEN)
+    table.publish(accepted)
+    return table.read()
 
 
 def sequential_promotion_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,8 +291,13 @@ def snapshot_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the inbox files into a copy of the registry, persisted before it is returned."""
+    before = tables.archive_registry(spark, folder)
+    registry = AppendTable(spark, f"{work_dir(spark, 'registry')}/archives", schemas.ARCHIVES)
+    registry.append(before)
     fps = archives.fingerprint(tables.takeout_files(spark, folder))
-    return archives.register(fps, tables.archive_registry(spark, folder))
+    registry.append(archives.register(fps, registry.read()).where(F.col("is_new")))
+    return publish.flag_new(registry.read(), before)
 
 
 def duplicate_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,8 +356,12 @@ def _loadable(spark: SparkSession, folder: str, mem: DataFrame) -> DataFrame:
 
 
 def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the files that cannot be loaded, with their first reason, to a side table and return it."""
     mem = archive_members(spark, folder)
-    return places.quarantine(places.file_status(mem), tables.archive_registry(spark, folder))
+    failed = places.quarantine(places.file_status(mem), tables.archive_registry(spark, folder))
+    side = AppendTable(spark, f"{work_dir(spark, 'quarantine')}/quarantine", failed.schema)
+    publish.append_new(side, failed, ["path"])
+    return side.read()
 
 
 def geojson_places_scan(spark: SparkSession, folder: str) -> DataFrame:
