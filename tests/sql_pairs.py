@@ -46,5 +46,6 @@ PAIRS = {
     "lookup_axis_audit": (jobs.lookup_axis_audit, q.LOOKUP_AXES_SQL),
     "late_archives": (jobs.late_archives, q.LATE_ARCHIVES_SQL),
     "unloaded_archives": (jobs.unloaded_archives, q.UNLOADED_ARCHIVES_SQL),
+    "archive_growth": (jobs.archive_growth, q.ARCHIVE_GROWTH_SQL),
     "constraint_violations": (jobs.constraint_violations, q.CONSTRAINT_VIOLATIONS_SQL),
 }

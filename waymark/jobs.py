@@ -221,6 +221,10 @@ def list_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.list_membership_changes(history(spark, folder, "created_at"))
 
 
+def archive_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.archive_growth(history(spark, folder, "created_at"))
+
+
 def name_variants_per_place(spark: SparkSession, folder: str) -> DataFrame:
     return reports.name_variants_per_place(history(spark, folder, "name"))
 

@@ -182,6 +182,39 @@ def list_membership_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def archive_growth(history: DataFrame) -> DataFrame:
+    """Per archive in snapshot order: places held, and places added or removed since the previous archive.
+
+    Presence rows (cid, seq) are matched with the same place at seq - 1 and
+    seq + 1 by equi-joins, so no place's archives are ever gathered in one task.
+    """
+    archives, _ = archive_sequence(history)
+    present = history.select("cid", "archive_id").distinct().join(archives.select("archive_id", "seq"), "archive_id")
+    earlier = present.select("cid", (F.col("seq") + 1).alias("seq"), F.lit(True).alias("was_present"))
+    later = present.select("cid", (F.col("seq") - 1).alias("seq"), F.lit(True).alias("stays"))
+    flagged = present.join(earlier, ["cid", "seq"], "left").join(later, ["cid", "seq"], "left")
+    per_seq = flagged.groupBy("seq").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.count_if(F.col("was_present").isNull()).alias("added"),
+        F.count_if(F.col("stays").isNull()).alias("leaving"),
+    )
+    previous = per_seq.select((F.col("seq") + 1).alias("seq"), F.col("leaving").alias("removed"))
+    prev_archive = archives.select((F.col("seq") + 1).alias("seq"), F.col("archive_id").alias("previous_archive_id"))
+    return (
+        archives.join(per_seq, "seq", "left")
+        .join(previous, "seq", "left")
+        .join(prev_archive, "seq", "left")
+        .select(
+            "archive_id",
+            "created_at",
+            "previous_archive_id",
+            F.coalesce("places", F.lit(0)).cast("long").alias("places"),
+            F.coalesce("added", F.lit(0)).cast("long").alias("added"),
+            F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
+        )
+    )
+
+
 def name_variants_per_place(history: DataFrame) -> DataFrame:
     """Places whose names still differ after case, spacing and Unicode form are ignored."""
     named = history.where(F.col("name").isNotNull()).select("cid", "name").distinct()

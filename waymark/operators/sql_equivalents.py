@@ -365,6 +365,24 @@ SELECT cid, archive_id, created_at, previous_types, types FROM s
 WHERE previous_types IS NOT NULL AND previous_types <> types"""
 )
 
+ARCHIVE_GROWTH_SQL = (
+    "WITH "
+    + _HISTORY
+    + """,
+a AS (SELECT archive_id, max(created_at) AS created_at FROM h GROUP BY archive_id),
+s AS (SELECT *, row_number() OVER (ORDER BY created_at, archive_id) AS seq FROM a),
+p AS (SELECT DISTINCT h.cid, s.seq FROM h JOIN s USING (archive_id)),
+per AS (
+  SELECT seq, count(*) AS places,
+         count_if(NOT EXISTS (SELECT 1 FROM p q WHERE q.cid = p.cid AND q.seq = p.seq - 1)) AS added,
+         count_if(NOT EXISTS (SELECT 1 FROM p q WHERE q.cid = p.cid AND q.seq = p.seq + 1)) AS leaving
+  FROM p GROUP BY seq
+)
+SELECT s.archive_id, s.created_at, sp.archive_id AS previous_archive_id,
+       coalesce(per.places, 0) AS places, coalesce(per.added, 0) AS added, coalesce(prev.leaving, 0) AS removed
+FROM s LEFT JOIN per USING (seq) LEFT JOIN per prev ON prev.seq = s.seq - 1 LEFT JOIN s sp ON sp.seq = s.seq - 1"""
+)
+
 _MONTH = "strftime(epoch_ms(created_at), '%Y-%m')"
 
 LIST_SIZES_SQL = (
