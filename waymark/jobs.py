@@ -32,12 +32,14 @@ def history(spark: SparkSession, folder: str, *values: str) -> DataFrame:
     return staging.dedupe_observations(tables.observations(spark, folder), list(values) if values else None)
 
 
-def candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return survivorship.promote(history(spark, folder), tables.coordinate_entries(spark, folder))
+def candidates(spark: SparkSession, folder: str, staged: DataFrame | None = None) -> DataFrame:
+    """Promotion candidates; pass ``staged`` to reuse a staged history built once."""
+    staged = history(spark, folder) if staged is None else staged
+    return survivorship.promote(staged, tables.coordinate_entries(spark, folder))
 
 
-def golden_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return golden.upsert(tables.published_places(spark, folder), candidates(spark, folder), on_invalid="skip")
+def golden_after_upsert(spark: SparkSession, folder: str, staged: DataFrame | None = None) -> DataFrame:
+    return golden.upsert(tables.published_places(spark, folder), candidates(spark, folder, staged), on_invalid="skip")
 
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +141,9 @@ def upsert_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_golden_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return golden.stale_rows(golden_after_upsert(spark, folder), candidates(spark, folder))
+    promoted = candidates(spark, folder)
+    table = golden.upsert(tables.published_places(spark, folder), promoted, on_invalid="skip")
+    return golden.stale_rows(table, promoted)
 
 
 def insert_manual_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,10 +161,11 @@ def sequential_promotion_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    staged = history(spark, folder)
     return golden.constraint_violations(
         tables.archive_registry(spark, folder),
-        history(spark, folder),
-        candidates(spark, folder),
+        staged,
+        candidates(spark, folder, staged),
         tables.published_places(spark, folder),
         staging.first_lookup_entries(tables.coordinate_entries(spark, folder)),
     )
@@ -178,7 +183,8 @@ def export_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpromoted_places(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unpromoted_places(history(spark, folder), golden_after_upsert(spark, folder))
+    staged = history(spark, folder)
+    return reports.unpromoted_places(staged, golden_after_upsert(spark, folder, staged))
 
 
 def unpromoted_report(spark: SparkSession, folder: str) -> DataFrame:

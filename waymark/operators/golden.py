@@ -55,8 +55,21 @@ def upsert(
     if on_invalid == "fail":
         check_candidates(candidates)
     good = accepted(candidates)
-    kept = published.select(*CANDIDATE_COLUMNS).join(good.select(*key), list(key), "left_anti")
-    return kept.unionByName(good)
+    if list(key) != list(GOLDEN_KEY):
+        kept = published.select(*CANDIDATE_COLUMNS).join(good.select(*key), list(key), "left_anti")
+        return kept.unionByName(good)
+    # One full outer join on the key: the candidate's row wins where there is one.
+    values = [c for c in CANDIDATE_COLUMNS if c not in GOLDEN_KEY]
+    old = published.select(*GOLDEN_KEY, *[F.col(c).alias(f"__old_{c}") for c in values])
+    new = good.select(*GOLDEN_KEY, F.lit(True).alias("__new"), *[F.col(c).alias(f"__new_{c}") for c in values])
+    merged = old.join(new, list(GOLDEN_KEY), "full_outer")
+    return merged.select(
+        *GOLDEN_KEY,
+        *[
+            F.when(F.col("__new").isNotNull(), F.col(f"__new_{c}")).otherwise(F.col(f"__old_{c}")).alias(c)
+            for c in values
+        ],
+    )
 
 
 def upsert_by_place(published: DataFrame, candidates: DataFrame) -> DataFrame:
