@@ -42,7 +42,7 @@ def members_of(content):
         text = None
         if info is not None:
             text = z.read(info).decode("utf-8", errors="replace")
-            text = text[1:] if text.startswith("﻿") else text
+            text = text[1:] if text.startswith("\ufeff") else text
         out[want] = (info.filename if info else None, text)
     return out
 
@@ -185,3 +185,61 @@ def round_half_up(x):
     from decimal import ROUND_HALF_UP, Decimal
 
     return float(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+
+
+def file_failure(path, content, registered_hashes):
+    digest = hashlib.sha256(content).hexdigest()
+    ms = members_of(content)
+    content_reason = None
+    if ms is None:
+        content_reason = "not_zip"
+    elif any(entry is None for entry, _ in ms.values()):
+        content_reason = "missing_member"
+    else:
+        feats = features(ms["Saved Places.json"][1])
+        bad_feature = feats is not None and any(
+            "://maps.google.com/?cid=" in str(((f or {}).get("properties") or {}).get("google_maps_url") or "")
+            and not isinstance(((f or {}).get("geometry") or {}).get("coordinates"), list)
+            for f in feats
+        )
+        if feats is None or bad_feature:
+            content_reason = "bad_json"
+        elif any(csv_records(ms[m][1]) is None for m in REQUESTED[1:]):
+            content_reason = "bad_csv"
+    if snapshot(path) is None:
+        reason = "no_timestamp"
+    elif not path.endswith(".zip") or content_reason == "not_zip":
+        reason = "not_zip"
+    else:
+        reason = content_reason
+    registered = digest in registered_hashes
+    return reason, content_reason is None and (reason is None or registered), registered
+
+
+def test_quarantine_and_union_sources(spark, sf001, files):
+    registered = set(pq.read_table(f"{sf001}/archive_registry.parquet", columns=["hash"]).column("hash").to_pylist())
+    want_quarantine, want_rows = {}, set()
+    for p, c in files:
+        reason, loadable, is_registered = file_failure(p, c, registered)
+        if reason is not None and not is_registered:
+            want_quarantine[p] = reason
+        if not loadable:
+            continue
+        ms = members_of(c)
+        for i, f in enumerate(features(ms["Saved Places.json"][1])):
+            url = ((f or {}).get("properties") or {}).get("google_maps_url")
+            if isinstance(url, str) and "://maps.google.com/?cid=" in url:
+                coords = f["geometry"]["coordinates"]
+                name = ((f.get("properties") or {}).get("location") or {}).get("name")
+                lat = float(coords[1]) if len(coords) > 1 else None
+                lon = float(coords[0]) if len(coords) > 0 else None
+                want_rows.add((p, "Saved Places.json", 0, i, (url.split("=") + [""])[1], "saved", name, lat, lon))
+        for pos, member, list_type in ((1, "Favourite places.csv", "favourite"), (2, "Want to go.csv", "wishlist")):
+            for i, (title, url) in enumerate(csv_records(ms[member][1])):
+                m = HEX.search(url)
+                if m and int(m.group(1), 16) < 2**64:
+                    want_rows.add((p, member, pos, i, str(int(m.group(1), 16)), list_type, title, None, None))
+    got_quarantine = {r.path: r.reason for r in jobs.archive_quarantine(spark, sf001).collect()}
+    assert got_quarantine == want_quarantine
+    got_rows = {tuple(r) for r in jobs.union_sources(spark, sf001).collect()}
+    assert got_rows == want_rows
