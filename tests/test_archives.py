@@ -206,3 +206,17 @@ def test_streaming_ingest_equals_batch_load(spark, files, tmp_path):
     assert sorted(tuple(r)[:3] for r in streamed.golden.read().collect()) == sorted(
         tuple(r)[:3] for r in batch.golden.read().collect()
     )
+
+
+def test_folder_reader_matches_table_shape(spark, files, tmp_path):
+    from waymark.tables import takeout_folder
+
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    for r in files.collect():
+        (folder / r.path.rsplit("/", 1)[1]).write_bytes(r.content)
+    read = takeout_folder(spark, str(folder))
+    assert read.columns == ["path", "modified_at", "size_bytes", "content"]
+    got = sorted((r.path.rsplit("/", 1)[1], r.size_bytes) for r in read.select("path", "size_bytes").collect())
+    want = sorted((r.path.rsplit("/", 1)[1], r.size_bytes) for r in files.select("path", "size_bytes").collect())
+    assert got == want
