@@ -1,9 +1,11 @@
 """Ready-to-run jobs over a data folder.
 
 Each job takes a SparkSession and the folder holding the tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame. Jobs that write
-tables (publishing, export, streaming) live in :mod:`waymark.plans` and
-:mod:`waymark.streaming` and take their output locations as arguments.
+(``<folder>/<table>.parquet``) and returns a DataFrame. Jobs whose work is a
+write (staging, lookup load, registration, quarantine, publishing) write to a
+fresh folder under the session's checkpoint folder and return what they
+wrote; the writing steps themselves live in :mod:`waymark.plans`, which
+takes its locations as arguments.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark import schemas, tables
+from waymark.functions import columns
 from waymark.plans import publish
 from waymark.plans.storage import AppendTable, VersionedTable
 from waymark.session import checkpoint_dir, work_dir
@@ -73,9 +76,7 @@ def load_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_located(spark: SparkSession, folder: str) -> DataFrame:
-    from waymark.functions.columns import both_present
-
-    return history(spark, folder).where(both_present())
+    return history(spark, folder).where(columns.both_present())
 
 
 # ---------------------------------------------------------------- survivorship
@@ -339,10 +340,8 @@ def filter_cid_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cid_from_url(spark: SparkSession, folder: str) -> DataFrame:
-    from waymark.functions.columns import cid_from_url as parse
-
     feats = places.json_features(archive_members(spark, folder)).where("valid")
-    return feats.select("path", "ordinal", "url", parse("url").alias("cid"))
+    return feats.select("path", "ordinal", "url", columns.cid_from_url("url").alias("cid"))
 
 
 def filter_hex_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,10 +350,8 @@ def filter_hex_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cid_from_hex(spark: SparkSession, folder: str) -> DataFrame:
-    from waymark.functions.columns import cid_from_hex as parse
-
     rows = places.csv_rows(archive_members(spark, folder)).where("valid")
-    return rows.select("path", "member", "ordinal", "url", parse("url").alias("cid"))
+    return rows.select("path", "member", "ordinal", "url", columns.cid_from_hex("url").alias("cid"))
 
 
 def source_validity_counts(spark: SparkSession, folder: str) -> DataFrame:
