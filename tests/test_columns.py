@@ -91,3 +91,12 @@ def test_split_csv():
     assert split_csv(text) == [(0, 'A, "quoted"\nname', "https://x/0x1:0xa", False), (1, " ", "", False)]
     assert split_csv("Title,Note\nx,y\n") is None
     assert split_csv('Title,URL\n"open,x\n') is None
+
+
+def test_snapshot_time_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert one(spark, c.snapshot_time, "takeout-20250325T224539Z-001.zip") == 1742942739000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from waymark import schemas
 
 SNAPSHOT_PATTERN = r"takeout-(\d{8}T\d{6}Z)"
-SNAPSHOT_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
+SNAPSHOT_FORMAT = "yyyyMMdd'T'HHmmssX"  # X reads the trailing Z as UTC
 # A CSV list URL ends in two lower-case hex numbers; the second is the place id.
 HEX_PAIR_PATTERN = r"0x[0-9a-f]+:0x([0-9a-f]+)\z"
 # A GeoJSON feature carries a place key when its URL contains this text.
