@@ -4,13 +4,18 @@ Plain Parquet has no transactions, so a table that is rewritten (the golden
 table) is written as a new version folder, and only after that write has
 committed is the version recorded in the table's small ``_versions`` log.
 Readers take the newest recorded version, so a failed run leaves the last
-good version in place. Append-only tables (registry, history, quarantine)
-are Parquet appends; every writer of them makes its writes idempotent by
-anti-joining the keys already stored. One writer per table is assumed.
+good version in place, and nothing is ever deleted or overwritten. Each
+version folder carries a unique suffix, so a retry after a failed write never
+collides with the leftovers. Append-only tables (registry, history,
+quarantine) are Parquet appends; every writer of them makes its writes
+idempotent by anti-joining the keys already stored. One writer per table is
+assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +35,27 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 class VersionedTable:
-    """A table replaced as a whole: each write is a new folder, switched to only on success."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """A table replaced as a whole: each write is a new folder, switched to only on success.
+
+    ``fmt``, ``options`` and ``partition_by`` choose how versions are written
+    and read (Parquet by default); old versions stay where they are.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
+        partition_by: list[str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.fmt = fmt
+        self.options = options or {}
+        self.partition_by = partition_by or []
 
     def _log(self) -> DataFrame | None:
         return _read_or_none(self.spark, f"{self.root}/_versions", VERSION_LOG)
@@ -51,14 +71,20 @@ class VersionedTable:
         current = self.current_version()
         if current is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(current[1])
+        return self.read_version(current[1])
+
+    def read_version(self, path: str) -> DataFrame:
+        return self.spark.read.format(self.fmt).options(**self.options).schema(self.schema).load(path)
 
     def publish(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and switch to it; returns the new version number."""
         current = self.current_version()
         version = 1 if current is None else current[0] + 1
-        path = f"{self.root}/v{version:08d}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists").format(self.fmt).options(**self.options)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.save(path)
         self.spark.createDataFrame([(version, path)], VERSION_LOG).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_versions"
         )

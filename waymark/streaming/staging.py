@@ -5,9 +5,10 @@ state store by a streaming aggregation: the minimum of a struct led by
 (member position, ordinal). A smaller ordinal arriving in a later batch
 therefore still wins, restarts resume from the checkpoint, and exact copies
 never add anything. In update mode each micro-batch emits only the keys it
-touched; ``foreachBatch`` writes them to ``<root>/staged/changes/batch=<id>``,
-replacing that folder if the batch is replayed. The current history is the
-latest row per key across those folders, periodically compacted.
+touched; ``foreachBatch`` writes them to ``<root>/staged/changes/batch=<id>``
+(one sub-folder per attempt, so a replayed batch only repeats identical rows).
+The current history is the latest row per key across those folders,
+periodically compacted.
 
 Two consumers run inside the same ``foreachBatch``:
 
@@ -21,6 +22,8 @@ No watermark is used: late rows are never dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,10 +89,13 @@ class StagedLog:
         self.key = key
         self.compact_every = compact_every
         self.with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+        self.with_attempt = T.StructType(list(self.with_batch.fields) + [T.StructField("attempt", T.StringType())])
         self.snapshots = VersionedTable(spark, f"{self.root}/compacted", self.with_batch)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        # Each attempt gets its own folder; a replayed batch writes the same rows again, which reads ignore.
+        attempt = uuid.uuid4().hex
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/changes/batch={batch_id}/attempt={attempt}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.snapshots.publish(self._latest(self.changes()).withColumn("batch", F.lit(batch_id).cast("long")))
 
@@ -99,8 +105,11 @@ class StagedLog:
         top = snapshot.select("batch").limit(1).first()
         covered = top.batch if top is not None else None
         try:
-            newer = self.spark.read.schema(self.with_batch).option("basePath", f"{self.root}/changes").parquet(
-                f"{self.root}/changes/batch=*"
+            newer = (
+                self.spark.read.schema(self.with_attempt)
+                .option("basePath", f"{self.root}/changes")
+                .parquet(f"{self.root}/changes/batch=*/attempt=*")
+                .drop("attempt")
             )
         except AnalysisException:
             newer = self.spark.createDataFrame([], self.with_batch)
