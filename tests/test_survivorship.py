@@ -50,7 +50,7 @@ def as_dict(df):
     return {r.cid: (r.type, r.latitude, r.longitude) for r in df.collect()}
 
 
-def test_production_rules(history, entries):
+def test_default_rules(history, entries):
     got = as_dict(survivorship.promote(history, entries))
     assert got == {
         "8856533912450397032": ("favourite", 45.4705773, 9.2267936),
@@ -64,10 +64,10 @@ def test_production_rules(history, entries):
     assert names["8856533912450397032"] == "Pasticceria Frigerio"
 
 
-def test_test_script_rules(history, entries):
+def test_alternative_rules(history, entries):
     got = as_dict(
         survivorship.promote(
-            history, entries, priority=schemas.TEST_SCRIPT_PRIORITY, lookup_swapped=False, located_only=False
+            history, entries, priority=schemas.ALTERNATE_PRIORITY, lookup_swapped=False, located_only=False
         )
     )
     assert got["8856533912450397032"] == ("favourite", 45.4705773, 9.2267936)

@@ -107,7 +107,7 @@ def promote_places_test_rules(spark: SparkSession, folder: str) -> DataFrame:
     return survivorship.promote(
         history(spark, folder),
         tables.coordinate_entries(spark, folder),
-        priority=schemas.TEST_SCRIPT_PRIORITY,
+        priority=schemas.ALTERNATE_PRIORITY,
         lookup_swapped=False,
         located_only=False,
     )

@@ -167,7 +167,7 @@ def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bo
     width = block_width(n_archives)
     archives = archives.select("archive_id", "seq", blocked("seq", width).alias("block"))
 
-    prio = priority_rank("type", schemas.PRODUCTION_PRIORITY)
+    prio = priority_rank("type", schemas.DEFAULT_PRIORITY)
     complete = both_present()
     per_archive = history.groupBy("cid", "archive_id", "created_at").agg(
         F.min_by(F.struct("type", "name"), F.struct(prio, F.col("type"))).alias("best"),
@@ -188,7 +188,7 @@ def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bo
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     type_key = F.struct(
-        priority_rank("best.type", schemas.PRODUCTION_PRIORITY).alias("p"),
+        priority_rank("best.type", schemas.DEFAULT_PRIORITY).alias("p"),
         (-F.col("archive_id")).alias("a"),
         F.col("best.type").alias("y"),
         F.col("best.name").alias("name"),

@@ -293,12 +293,12 @@ def malformed_cids(history: DataFrame) -> DataFrame:
 
 
 def priority_rule_differences(history: DataFrame) -> DataFrame:
-    """Places whose winning list differs between the production and the test-script priority."""
+    """Places whose winning list differs between the default and the alternative list priority."""
     return (
         history.groupBy("cid")
         .agg(
-            F.min_by("type", type_sort_key(schemas.PRODUCTION_PRIORITY)).alias("production_type"),
-            F.min_by("type", type_sort_key(schemas.TEST_SCRIPT_PRIORITY)).alias("test_type"),
+            F.min_by("type", type_sort_key(schemas.DEFAULT_PRIORITY)).alias("production_type"),
+            F.min_by("type", type_sort_key(schemas.ALTERNATE_PRIORITY)).alias("test_type"),
         )
         .where(F.col("production_type") != F.col("test_type"))
     )

@@ -31,8 +31,8 @@ h AS (
 )"""
 )
 
-_PRODUCTION_PRIORITY = "CASE type WHEN 'favourite' THEN 1 WHEN 'wishlist' THEN 2 WHEN 'saved' THEN 3 ELSE 4 END"
-_TEST_PRIORITY = "CASE type WHEN 'favourite' THEN 1 WHEN 'saved' THEN 2 ELSE 3 END"
+_DEFAULT_PRIORITY = "CASE type WHEN 'favourite' THEN 1 WHEN 'wishlist' THEN 2 WHEN 'saved' THEN 3 ELSE 4 END"
+_ALTERNATE_PRIORITY = "CASE type WHEN 'favourite' THEN 1 WHEN 'saved' THEN 2 ELSE 3 END"
 
 _LOOKUP = """
 l AS (
@@ -78,7 +78,7 @@ _CANDIDATES = (
     + ","
     + _LOOKUP
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + ","
     + _filled()
     + """,
@@ -128,14 +128,14 @@ LOCATED_HISTORY_SQL = "WITH " + _HISTORY + "\nSELECT * FROM h WHERE latitude IS
 # Survivorship ---------------------------------------------------------------
 
 BEST_TYPE_SQL = (
-    "WITH " + _HISTORY + "," + _ranked(_PRODUCTION_PRIORITY) + "\nSELECT cid, type, name, created_at, archive_id FROM bt"
+    "WITH " + _HISTORY + "," + _ranked(_DEFAULT_PRIORITY) + "\nSELECT cid, type, name, created_at, archive_id FROM bt"
 )
 
 BEST_COORDS_SQL = (
     "WITH "
     + _HISTORY
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + "\nSELECT cid, type, latitude, longitude, created_at, archive_id FROM bc"
 )
 
@@ -143,7 +143,7 @@ MERGED_TYPE_AND_COORDS_SQL = (
     "WITH "
     + _HISTORY
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + "\nSELECT bt.cid, bt.type, bt.name, bc.latitude, bc.longitude FROM bt JOIN bc ON bt.cid = bc.cid"
 )
 
@@ -153,7 +153,7 @@ FILLED_POSITIONS_SQL = (
     + ","
     + _LOOKUP
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + ","
     + _filled()
     + "\nSELECT cid, type, name, latitude, longitude FROM f"
@@ -167,7 +167,7 @@ TEST_RULES_CANDIDATES_SQL = (
     + ","
     + _LOOKUP
     + ","
-    + _ranked(_TEST_PRIORITY)
+    + _ranked(_ALTERNATE_PRIORITY)
     + ","
     + _filled("l.latitude", "l.longitude")
     + "\nSELECT cid, type, name, latitude, longitude FROM f"
@@ -179,7 +179,7 @@ CANDIDATES_AS_OF_2024_SQL = (
     + ", hp AS (SELECT * FROM h WHERE created_at <= 1704067200000),"
     + _LOOKUP
     + ","
-    + _ranked(_PRODUCTION_PRIORITY, "hp")
+    + _ranked(_DEFAULT_PRIORITY, "hp")
     + ","
     + _filled()
     + "\nSELECT cid, type, name, latitude, longitude FROM f WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
@@ -409,9 +409,9 @@ PRIORITY_DIFFERENCES_SQL = (
     + _HISTORY
     + f""",
 a AS (SELECT * FROM (SELECT cid, type, row_number() OVER (
-        PARTITION BY cid ORDER BY created_at DESC, {_PRODUCTION_PRIORITY}, archive_id DESC, type) AS rn FROM h) WHERE rn = 1),
+        PARTITION BY cid ORDER BY created_at DESC, {_DEFAULT_PRIORITY}, archive_id DESC, type) AS rn FROM h) WHERE rn = 1),
 b AS (SELECT * FROM (SELECT cid, type, row_number() OVER (
-        PARTITION BY cid ORDER BY created_at DESC, {_TEST_PRIORITY}, archive_id DESC, type) AS rn FROM h) WHERE rn = 1)
+        PARTITION BY cid ORDER BY created_at DESC, {_ALTERNATE_PRIORITY}, archive_id DESC, type) AS rn FROM h) WHERE rn = 1)
 SELECT a.cid, a.type AS production_type, b.type AS test_type FROM a JOIN b USING (cid) WHERE a.type <> b.type"""
 )
 
@@ -421,7 +421,7 @@ COVERAGE_SQL = (
     + ","
     + _LOOKUP
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + ","
     + _filled()
     + """,
@@ -440,7 +440,7 @@ WORKLIST_SQL = (
     + ","
     + _LOOKUP
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + ","
     + _filled()
     + """
@@ -471,7 +471,7 @@ LOOKUP_USAGE_SQL = (
     "WITH "
     + _HISTORY
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + """
 SELECT e.cid,
        CASE WHEN bc.cid IS NULL THEN 'unobserved'
@@ -486,7 +486,7 @@ LOOKUP_AXES_SQL = (
     + ","
     + _LOOKUP
     + ","
-    + _ranked(_PRODUCTION_PRIORITY)
+    + _ranked(_DEFAULT_PRIORITY)
     + """
 SELECT l.cid,
        CASE WHEN abs(l.latitude - bc.longitude) <= 0.01 AND abs(l.longitude - bc.latitude) <= 0.01 THEN 'swapped'

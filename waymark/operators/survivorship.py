@@ -28,7 +28,7 @@ from waymark.operators.staging import first_lookup_entries
 CANDIDATE_COLUMNS = ("cid", "type", "name", "latitude", "longitude")
 
 
-def type_sort_key(priority: Sequence[str] = schemas.PRODUCTION_PRIORITY) -> Column:
+def type_sort_key(priority: Sequence[str] = schemas.DEFAULT_PRIORITY) -> Column:
     return F.struct(
         (-F.col("created_at")).alias("t"),
         priority_rank("type", priority).alias("p"),
@@ -54,7 +54,7 @@ def _coords_row() -> Column:
     return F.struct("type", "latitude", "longitude", "created_at", "archive_id")
 
 
-def best_type_per_place(history: DataFrame, priority: Sequence[str] = schemas.PRODUCTION_PRIORITY) -> DataFrame:
+def best_type_per_place(history: DataFrame, priority: Sequence[str] = schemas.DEFAULT_PRIORITY) -> DataFrame:
     """Per cid, the newest row, list priority breaking ties in time."""
     return history.groupBy("cid").agg(F.min_by(_type_row(), type_sort_key(priority)).alias("b")).select(
         "cid", "b.type", "b.name", "b.created_at", "b.archive_id"
@@ -68,12 +68,11 @@ def best_coords_per_place(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_type_and_coords(history: DataFrame, priority: Sequence[str] = schemas.PRODUCTION_PRIORITY) -> DataFrame:
+def merge_type_and_coords(history: DataFrame, priority: Sequence[str] = schemas.DEFAULT_PRIORITY) -> DataFrame:
     """Per cid, list and name from the type row and position from the position row.
 
     Both rows are picked in one aggregation; they may come from different
-    lists and archives. ``located`` tells whether the position row has both
-    coordinates.
+    lists and archives. The position may be NULL or half present.
     """
     return history.groupBy("cid").agg(
         F.min_by(_type_row(), type_sort_key(priority)).alias("t"),
@@ -112,7 +111,7 @@ def coordinate_fallback(merged: DataFrame, entries: DataFrame, lookup_swapped: b
 def promote(
     history: DataFrame,
     entries: DataFrame,
-    priority: Sequence[str] = schemas.PRODUCTION_PRIORITY,
+    priority: Sequence[str] = schemas.DEFAULT_PRIORITY,
     lookup_swapped: bool = True,
     located_only: bool = True,
 ) -> DataFrame:

@@ -14,10 +14,10 @@ FAVOURITE_PLACES_CSV = "Favourite places.csv"
 WANT_TO_GO_CSV = "Want to go.csv"
 REQUESTED_MEMBERS = (SAVED_PLACES_JSON, FAVOURITE_PLACES_CSV, WANT_TO_GO_CSV)
 
-# List priority used in production: it only breaks ties in snapshot time.
-PRODUCTION_PRIORITY = (FAVOURITE, WISHLIST, SAVED)
-# List priority of the project's hand-run test script.
-TEST_SCRIPT_PRIORITY = (FAVOURITE, SAVED)
+# Default list priority: favourite, wishlist, saved, then any other list. It only breaks ties in snapshot time.
+DEFAULT_PRIORITY = (FAVOURITE, WISHLIST, SAVED)
+# Alternative list priority: favourite, then saved, then any other list.
+ALTERNATE_PRIORITY = (FAVOURITE, SAVED)
 
 # Entry-name rules that map an archive entry to its list, first match wins.
 LIST_RULES = (
