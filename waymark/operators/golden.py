@@ -154,36 +154,38 @@ def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bo
     per (place, archive) event:
 
     * the type row at an event is the best row among archives with the same
-      snapshot time up to this one -- a running minimum over (cid, created_at);
+      snapshot time up to this one -- a running minimum over
+      (cid, created_at);
     * the position row is the last row with both coordinates so far, else the
-      current archive's row. The running "last complete row" is computed in
-      blocks of about sqrt(#archives) archives: a window over (cid, block)
-      plus a window over one summary row per (cid, block), so no place's whole
-      history lands in one task.
+      current archive's row.
+
+    Snapshot times are cut into blocks of about sqrt(#times) consecutive
+    times, so archives sharing a time share a block. Events are partitioned
+    once by (cid, block); the per-archive aggregate, the same-time window and
+    the running "last complete row" window all reuse that partitioning, and
+    one summary row per (cid, block) carries the running value across blocks.
+    No place's whole history ever lands in one task.
     """
     archives = history.groupBy("archive_id").agg(F.max("created_at").alias("created_at"))
-    archives = with_row_number(archives, ["created_at", "archive_id"], "seq")
-    n_archives = archives.count()
-    width = block_width(n_archives)
-    archives = archives.select("archive_id", "seq", blocked("seq", width).alias("block"))
+    times = with_row_number(archives.select("created_at").distinct(), ["created_at"], "tseq")
+    width = block_width(times.count())
+    blocks = archives.join(times.select("created_at", blocked("tseq", width).alias("block")), "created_at")
+    staged = history.join(blocks.select("archive_id", "block"), "archive_id").repartition("cid", "block")
 
     prio = priority_rank("type", schemas.DEFAULT_PRIORITY)
     complete = both_present()
-    per_archive = history.groupBy("cid", "archive_id", "created_at").agg(
+    events = staged.groupBy("cid", "block", "archive_id", "created_at").agg(
         F.min_by(F.struct("type", "name"), F.struct(prio, F.col("type"))).alias("best"),
         F.min_by(F.struct("type", "latitude", "longitude"), F.col("type")).alias("any_pos"),
-        F.min_by(
-            F.struct("type", "latitude", "longitude"), F.when(complete, F.col("type"))
-        ).alias("full_pos"),
+        F.min_by(F.struct("type", "latitude", "longitude"), F.when(complete, F.col("type"))).alias("full_pos"),
         F.min(F.when(complete, F.lit(1))).alias("has_full"),
     )
-    events = per_archive.join(archives, "archive_id").withColumn(
-        "full_pos", F.when(F.col("has_full").isNotNull(), F.col("full_pos"))
-    )
+    events = events.withColumn("full_pos", F.when(F.col("has_full").isNotNull(), F.col("full_pos")))
+    order = F.struct("created_at", "archive_id")
 
     # Type row: running best over archives sharing the snapshot time, up to this archive.
     same_time = (
-        Window.partitionBy("cid", "created_at")
+        Window.partitionBy("cid", "block", "created_at")
         .orderBy("archive_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -195,13 +197,15 @@ def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bo
     )
     events = events.withColumn("winner", F.min(type_key).over(same_time))
 
-    # Position row: last complete row so far, in blocks.
+    # Position row: last complete row so far, inside the block, then from earlier blocks.
     in_block = (
-        Window.partitionBy("cid", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("cid", "block")
+        .orderBy("created_at", "archive_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     events = events.withColumn("full_so_far", F.last("full_pos", ignorenulls=True).over(in_block))
     summary = events.groupBy("cid", "block").agg(
-        F.max_by("full_pos", F.when(F.col("full_pos").isNotNull(), F.col("seq"))).alias("block_last")
+        F.max_by("full_pos", F.when(F.col("full_pos").isNotNull(), order)).alias("block_last")
     )
     earlier_blocks = Window.partitionBy("cid").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("before_block", F.last("block_last", ignorenulls=True).over(earlier_blocks))
@@ -215,7 +219,7 @@ def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bo
     steps = (
         events.select(
             "cid",
-            "seq",
+            order.alias("step"),
             F.col("winner.y").alias("type"),
             F.col("winner.name").alias("name"),
             position.latitude.alias("latitude"),
@@ -226,9 +230,7 @@ def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bo
         .withColumn("longitude", F.coalesce("longitude", lon_source))
         .where(both_present() & F.col("name").isNotNull())
     )
-    last = steps.groupBy("cid", "type").agg(
-        F.max_by(F.struct("name", "latitude", "longitude"), "seq").alias("v")
-    )
+    last = steps.groupBy("cid", "type").agg(F.max_by(F.struct("name", "latitude", "longitude"), "step").alias("v"))
     return last.select("cid", "type", "v.name", "v.latitude", "v.longitude")
 
 
