@@ -162,11 +162,13 @@ def list_membership_changes(history: DataFrame) -> DataFrame:
     (cid, block), then, for a block's first row, the last type set of the
     place's nearest earlier block.
     """
-    per_archive = history.groupBy("cid", "archive_id").agg(sorted_joined(F.collect_set("type")).alias("types"))
     archives, n = archive_sequence(history)
     width = block_width(n)
-    events = per_archive.join(
-        archives.select("archive_id", "created_at", "seq", blocked("seq", width).alias("block")), "archive_id"
+    blocks = archives.select("archive_id", F.col("created_at").alias("archive_time"), "seq", blocked("seq", width).alias("block"))
+    # One partitioning by (cid, block) serves the per-archive aggregate, the lag and the block summary.
+    staged = history.select("cid", "type", "archive_id").join(blocks, "archive_id").repartition("cid", "block")
+    events = staged.groupBy("cid", "block", "seq", "archive_id", "archive_time").agg(
+        sorted_joined(F.collect_set("type")).alias("types")
     )
     events = events.withColumn(
         "prev_in_block", F.lag("types").over(Window.partitionBy("cid", "block").orderBy("seq"))
@@ -178,7 +180,7 @@ def list_membership_changes(history: DataFrame) -> DataFrame:
     events = events.join(summary.select("cid", "block", "before_block"), ["cid", "block"])
     previous = F.coalesce("prev_in_block", "before_block")
     return events.where(previous.isNotNull() & (previous != F.col("types"))).select(
-        "cid", "archive_id", "created_at", previous.alias("previous_types"), "types"
+        "cid", "archive_id", F.col("archive_time").alias("created_at"), previous.alias("previous_types"), "types"
     )
 
 
