@@ -68,21 +68,28 @@ def best_coords_per_place(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_type_and_coords(history: DataFrame, priority: Sequence[str] = schemas.DEFAULT_PRIORITY) -> DataFrame:
+def merge_type_and_coords(
+    history: DataFrame, priority: Sequence[str] = schemas.DEFAULT_PRIORITY, with_source: bool = False
+) -> DataFrame:
     """Per cid, list and name from the type row and position from the position row.
 
     Both rows are picked in one aggregation; they may come from different
     lists and archives. The position may be NULL or half present.
+    ``with_source`` adds ``from_history``: whether the position row has both
+    coordinates.
     """
-    return history.groupBy("cid").agg(
+    merged = history.groupBy("cid").agg(
         F.min_by(_type_row(), type_sort_key(priority)).alias("t"),
         F.min_by(_coords_row(), coords_sort_key()).alias("c"),
-    ).select(
+    )
+    extra = [both_present("c.latitude", "c.longitude").alias("from_history")] if with_source else []
+    return merged.select(
         "cid",
         F.col("t.type").alias("type"),
         F.col("t.name").alias("name"),
         F.col("c.latitude").alias("latitude"),
         F.col("c.longitude").alias("longitude"),
+        *extra,
     )
 
 
@@ -127,19 +134,8 @@ def promote(
 
 
 def promote_with_source(history: DataFrame, entries: DataFrame) -> DataFrame:
-    """Candidates with ``from_history``: whether the position row had both coordinates."""
-    merged = history.groupBy("cid").agg(
-        F.min_by(_type_row(), type_sort_key()).alias("t"),
-        F.min_by(_coords_row(), coords_sort_key()).alias("c"),
-    ).select(
-        "cid",
-        F.col("t.type").alias("type"),
-        F.col("t.name").alias("name"),
-        F.col("c.latitude").alias("latitude"),
-        F.col("c.longitude").alias("longitude"),
-        both_present("c.latitude", "c.longitude").alias("from_history"),
-    )
-    return coordinate_fallback(merged, entries)
+    """Every place with its filled position and ``from_history``: whether the history alone located it."""
+    return coordinate_fallback(merge_type_and_coords(history, with_source=True), entries)
 
 
 def promotion_rejects(candidates: DataFrame) -> DataFrame:
