@@ -51,3 +51,26 @@ def test_compaction_keeps_the_latest_rows(spark, sf0001, tmp_path):
     batch_history = jobs.history(spark, sf0001)
     assert canonical(stream.history()) == canonical(batch_history)
     assert canonical(stream.multi_list_places()) == canonical(reports.multi_list_places(batch_history))
+
+
+def test_golden_refresh_holds_the_final_candidates(spark, sf0001, tmp_path):
+    from waymark.operators import survivorship
+    from waymark.plans.storage import VersionedTable
+
+    landing = str(tmp_path / "landing")
+    land(spark, sf0001, landing, 3)
+    table = VersionedTable(spark, str(tmp_path / "golden"), schemas.GOLDEN)
+    published = tables.published_places(spark, sf0001)
+    table.publish(published)
+    entries = tables.coordinate_entries(spark, sf0001)
+    stream = StagingStream(spark, str(tmp_path / "state"), golden_table=table, entries=entries)
+    stream.start(landing, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+
+    final = {
+        (r.cid, r.type): (r.name, r.latitude, r.longitude)
+        for r in survivorship.promote(jobs.history(spark, sf0001), entries).where(F.col("name").isNotNull()).collect()
+    }
+    golden = {(r.cid, r.type): (r.name, r.latitude, r.longitude) for r in table.read().collect()}
+    assert {k: golden.get(k) for k in final} == final
+    assert {(r.cid, r.type) for r in published.collect()} <= set(golden)
+    assert table.current_version()[0] >= 3
