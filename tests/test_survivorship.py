@@ -139,3 +139,36 @@ def test_staging_keeps_first_record_and_is_idempotent(spark):
     counts = {r.member: (r.offered, r.inserted, r.skipped) for r in staging.load_counts(obs).collect()}
     assert counts == {"Saved Places.json": (3, 1, 2), "Favourite places.csv": (1, 1, 0)}
     assert staging.load_counts(obs, history=staged).where(F.col("inserted") > 0).count() == 0
+
+
+def test_manual_rows_are_accepted_or_rejected_with_a_reason(spark):
+    import datetime as dt
+
+    published = spark.createDataFrame([("1", "saved", "P", 1.0, 2.0)], schemas.GOLDEN)
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    manual = spark.createDataFrame(
+        [
+            ("1", "saved", "collides", 1.0, 1.0, t1),
+            ("2", "saved", None, 1.0, 1.0, t1),  # incomplete
+            ("3", "wishlist", "later", 3.0, 3.0, t2),
+            ("3", "wishlist", "earlier", 3.0, 3.0, t1),
+            ("3", "wishlist", "earlier", 3.0, 3.0, t1),  # exact repeat counts once
+            ("4", "favourite", "b", 4.0, 4.0, t1),
+            ("4", "favourite", "a", 4.0, 4.0, t1),  # same time: smaller name wins
+            ("5", "saved", "timed", 5.0, 5.0, t2),
+            ("5", "saved", "untimed", 5.0, 5.0, None),  # no time sorts after every time
+        ],
+        schemas.MANUAL_PLACES,
+    )
+    table, rejected = golden.insert_manual(published, manual)
+    assert sorted((r.cid, r.name) for r in table.collect()) == [
+        ("1", "P"), ("3", "earlier"), ("4", "a"), ("5", "timed")
+    ]
+    reasons = sorted((r.cid, r.name, r.reason) for r in rejected.collect())
+    assert reasons == [
+        ("1", "collides", "collision"),
+        ("2", None, "incomplete"),
+        ("3", "later", "repeat"),
+        ("4", "b", "repeat"),
+        ("5", "untimed", "repeat"),
+    ]
