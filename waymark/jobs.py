@@ -42,6 +42,7 @@ def candidates(spark: SparkSession, folder: str, staged: DataFrame | None = None
 
 
 def golden_after_upsert(spark: SparkSession, folder: str, staged: DataFrame | None = None) -> DataFrame:
+    """The golden table after upserting the named candidates into the published one."""
     return golden.upsert(tables.published_places(spark, folder), candidates(spark, folder, staged), on_invalid="skip")
 
 
@@ -55,6 +56,7 @@ def archive_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The extraction log with NaN coordinates stored as NULL; no row added or removed."""
     return staging.normalize_missing(tables.observations(spark, folder))
 
 
@@ -66,6 +68,7 @@ def stage_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive and member: records offered to staging, inserted as new keys, and skipped."""
     return staging.load_counts(tables.observations(spark, folder))
 
 
@@ -76,6 +79,7 @@ def load_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_located(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows with both coordinates; zero counts as present."""
     return history(spark, folder).where(columns.both_present())
 
 
@@ -83,27 +87,33 @@ def filter_located(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_type_per_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place, the row that supplies the golden list and name."""
     return survivorship.best_type_per_place(history(spark, folder))
 
 
 def best_coords_per_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place, the row that supplies the golden position."""
     return survivorship.best_coords_per_place(history(spark, folder))
 
 
 def merge_type_and_coords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place, the best list and name joined with the best position, before the lookup."""
     return survivorship.merge_type_and_coords(history(spark, folder))
 
 
 def coordinate_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged places with each missing axis filled from the lookup."""
     merged = survivorship.merge_type_and_coords(history(spark, folder))
     return survivorship.coordinate_fallback(merged, tables.coordinate_entries(spark, folder))
 
 
 def promote_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Golden-record candidates: one located row per place, ready to upsert."""
     return candidates(spark, folder)
 
 
 def promote_places_test_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates under the alternative rules: favourite before saved, lookup read straight, unlocated places kept."""
     return survivorship.promote(
         history(spark, folder),
         tables.coordinate_entries(spark, folder),
@@ -114,11 +124,13 @@ def promote_places_test_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_as_of(spark: SparkSession, folder: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Candidates as promotion would have made them from the snapshots taken up to ``as_of_ms``."""
     past = survivorship.as_of(history(spark, folder), as_of_ms)
     return survivorship.promote(past, tables.coordinate_entries(spark, folder))
 
 
 def promotion_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates the golden table cannot accept because the winning row has no name."""
     return survivorship.promotion_rejects(candidates(spark, folder))
 
 
@@ -134,14 +146,17 @@ def upsert_valid_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_one_row_per_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The golden table after an upsert keyed by place alone, so no stale list rows remain."""
     return golden.upsert_by_place(tables.published_places(spark, folder), candidates(spark, folder))
 
 
 def upsert_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the upsert does to every golden key: insert, update, unchanged or kept."""
     return golden.upsert_changes(tables.published_places(spark, folder), candidates(spark, folder))
 
 
 def stale_golden_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Golden rows kept under a list their place has since left."""
     promoted = candidates(spark, folder)
     table = golden.upsert(tables.published_places(spark, folder), promoted, on_invalid="skip")
     return golden.stale_rows(table, promoted)
@@ -158,10 +173,12 @@ def insert_manual_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequential_promotion_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The golden table left by promoting and upserting after every archive in snapshot order."""
     return golden.replay_promotions(history(spark, folder), tables.coordinate_entries(spark, folder))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that break the declared not-null, unique and foreign-key rules of the written tables."""
     staged = history(spark, folder)
     return golden.constraint_violations(
         tables.archive_registry(spark, folder),
@@ -173,10 +190,12 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_places_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The published golden rows numbered by name, then place, then list."""
     return reports.valid_places_by_name(tables.published_places(spark, folder))
 
 
 def export_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """The published rows of the exported lists in export shape."""
     return reports.export_projection(tables.published_places(spark, folder))
 
 
@@ -184,109 +203,135 @@ def export_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpromoted_places(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows with no golden row for the same place and list."""
     staged = history(spark, folder)
     return reports.unpromoted_places(staged, golden_after_upsert(spark, folder, staged))
 
 
 def unpromoted_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpromoted history rows formatted for display."""
     return reports.unpromoted_report(unpromoted_places(spark, folder))
 
 
 def multi_list_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Places on more than one list within one archive."""
     return reports.multi_list_places(history(spark, folder, "name"))
 
 
 def multi_list_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-list places numbered by archive, most-listed first."""
     return reports.multi_list_sorted(multi_list_places(spark, folder))
 
 
 def multi_list_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-list places formatted for display, numbered in report order."""
     return reports.multi_list_report(multi_list_places(spark, folder))
 
 
 def place_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Place link and coordinate search link of every staged row."""
     return reports.place_links(history(spark, folder, "latitude", "longitude"))
 
 
 def display_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Display name and coordinate text of every staged row."""
     return reports.display_fields(history(spark, folder, "name", "latitude", "longitude"))
 
 
 def completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive: records, and those lacking a name or a coordinate."""
     return reports.completeness_counts(tables.observations(spark, folder))
 
 
 def incomplete_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Records lacking a name or a coordinate, one row per record and issue."""
     return reports.incomplete_places(tables.observations(spark, folder))
 
 
 def place_lifespan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place: first and last snapshot, archives and lists."""
     return reports.place_lifespan(history(spark, folder, "created_at"))
 
 
 def list_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives in which a place's set of lists differs from its previous archive."""
     return reports.list_membership_changes(history(spark, folder, "created_at"))
 
 
 def archive_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive: places held, added and removed against the previous snapshot."""
     return reports.archive_growth(history(spark, folder, "created_at"))
 
 
 def name_variants_per_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Places whose names differ beyond case, spacing and Unicode form."""
     return reports.name_variants_per_place(history(spark, folder, "name"))
 
 
 def suspect_duplicate_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of keys whose candidates share a normalised name and a rounded position."""
     return reports.suspect_duplicate_places(candidates(spark, folder))
 
 
 def list_sizes_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot month and list: archives, rows and distinct places."""
     return reports.list_sizes_by_month(history(spark, folder, "created_at"))
 
 
 def approx_place_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot month and list: an approximate distinct-place count."""
     return reports.approx_place_counts(history(spark, folder, "created_at"))
 
 
 def promotion_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: how many places promotion locates, from history or lookup, and names."""
     return reports.promotion_coverage(history(spark, folder), tables.coordinate_entries(spark, folder))
 
 
 def coordinate_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Places still without a full position after the lookup, for hand entry."""
     entries = tables.coordinate_entries(spark, folder)
     filled = survivorship.coordinate_fallback(survivorship.merge_type_and_coords(history(spark, folder)), entries)
     return reports.coordinate_worklist(filled, entries)
 
 
 def lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Places entered more than once in the lookup, with the entry that wins."""
     return reports.lookup_conflicts(tables.coordinate_entries(spark, folder))
 
 
 def lookup_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lookup place: used by promotion, overridden, or unobserved."""
     return reports.lookup_usage(tables.coordinate_entries(spark, folder), history(spark, folder))
 
 
 def lookup_axis_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place, whether the lookup holds its position swapped, straight, or neither."""
     return reports.lookup_axis_audit(tables.coordinate_entries(spark, folder), history(spark, folder))
 
 
 def malformed_cids(spark: SparkSession, folder: str) -> DataFrame:
+    """History keys that are not canonical unsigned 64-bit decimals."""
     return reports.malformed_cids(history(spark, folder, "cid"))
 
 
 def out_of_range_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates outside the valid degree ranges or exactly at (0, 0)."""
     return reports.out_of_range_positions(candidates(spark, folder))
 
 
 def priority_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Places whose winning list depends on the list priority used."""
     return reports.priority_rule_differences(history(spark, folder, "created_at"))
 
 
 def unloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered archives with no record in the extraction log."""
     return reports.unloaded_archives(tables.archive_registry(spark, folder), tables.observations(spark, folder))
 
 
 def late_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered archives older than one registered before them."""
     return reports.late_archives(tables.archive_registry(spark, folder))
 
 
@@ -294,10 +339,12 @@ def late_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """SHA-256 of every inbox archive file."""
     return archives.fingerprint(tables.takeout_files(spark, folder))
 
 
 def snapshot_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot time of every inbox archive, parsed from its file name."""
     return archives.snapshot_times(tables.takeout_files(spark, folder))
 
 
@@ -312,53 +359,64 @@ def archive_register(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbox files whose bytes repeat another inbox file or a registered archive."""
     fps = archives.fingerprint(tables.takeout_files(spark, folder))
     return archives.duplicate_archives(fps, tables.archive_registry(spark, folder))
 
 
 def archive_member_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of every readable inbox archive, with the requested member it serves."""
     return archives.member_listing(tables.takeout_files(spark, folder))
 
 
 def classify_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of every readable inbox archive, with the list its name maps to."""
     return archives.classify_entries(tables.takeout_files(spark, folder))
 
 
 def dispatch_by_format(spark: SparkSession, folder: str) -> DataFrame:
+    """The reader chosen for every inbox file and requested member, by suffix."""
     return archives.dispatch_by_format(tables.takeout_files(spark, folder))
 
 
 def zip_member_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of each requested member of every inbox archive."""
     return members.scan_members(tables.takeout_files(spark, folder)).select(
         "path", "member", "member_pos", "entry", "text"
     )
 
 
 def filter_cid_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every GeoJSON feature with its URL and whether it carries a place key."""
     feats = places.json_features(archive_members(spark, folder))
     return feats.select("path", "ordinal", "url", "valid")
 
 
 def cid_from_url(spark: SparkSession, folder: str) -> DataFrame:
+    """The place key of every valid GeoJSON feature."""
     feats = places.json_features(archive_members(spark, folder)).where("valid")
     return feats.select("path", "ordinal", "url", columns.cid_from_url("url").alias("cid"))
 
 
 def filter_hex_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV record with its URL and whether it ends in a hex place id pair."""
     rows = places.csv_rows(archive_members(spark, folder)).where(F.col("parse_ok") & F.col("ordinal").isNotNull())
     return rows.select("path", "member", "ordinal", "url", "valid")
 
 
 def cid_from_hex(spark: SparkSession, folder: str) -> DataFrame:
+    """The decimal place key of every valid CSV record."""
     rows = places.csv_rows(archive_members(spark, folder)).where("valid")
     return rows.select("path", "member", "ordinal", "url", columns.cid_from_hex("url").alias("cid"))
 
 
 def source_validity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and valid records per inbox file and requested member."""
     return places.member_counts(archive_members(spark, folder))
 
 
 def _loadable(spark: SparkSession, folder: str, mem: DataFrame) -> DataFrame:
+    """Inbox files whose archives can be loaded."""
     return places.loadable_files(places.file_status(mem), tables.archive_registry(spark, folder))
 
 
@@ -372,24 +430,28 @@ def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geojson_places_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations from the GeoJSON member of every loadable archive."""
     mem = archive_members(spark, folder)
     rows = places.geojson_places(mem).join(_loadable(spark, folder, mem).select("path"), "path", "left_semi")
     return rows.select("path", "ordinal", "cid", "type", "name", "latitude", "longitude")
 
 
 def csv_places_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations from the two CSV members of every loadable archive."""
     mem = archive_members(spark, folder)
     rows = places.csv_places(mem).join(_loadable(spark, folder, mem).select("path"), "path", "left_semi")
     return rows.select("path", "member", "ordinal", "cid", "type", "name", "latitude", "longitude")
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All observations of every loadable archive, in requested-member order."""
     mem = archive_members(spark, folder)
     rows = places.union_sources(mem, _loadable(spark, folder, mem))
     return rows.select("path", "member", "member_pos", "ordinal", "cid", "type", "name", "latitude", "longitude")
 
 
 def attach_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations stamped with the registered archive of their file's bytes."""
     mem = archive_members(spark, folder)
     registry = tables.archive_registry(spark, folder)
     rows = places.union_sources(mem, _loadable(spark, folder, mem))
