@@ -47,5 +47,6 @@ PAIRS = {
     "late_archives": (jobs.late_archives, q.LATE_ARCHIVES_SQL),
     "unloaded_archives": (jobs.unloaded_archives, q.UNLOADED_ARCHIVES_SQL),
     "archive_growth": (jobs.archive_growth, q.ARCHIVE_GROWTH_SQL),
+    "returning_places": (jobs.returning_places, q.RETURNING_PLACES_SQL),
     "constraint_violations": (jobs.constraint_violations, q.CONSTRAINT_VIOLATIONS_SQL),
 }

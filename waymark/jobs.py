@@ -263,6 +263,11 @@ def archive_growth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.archive_growth(history(spark, folder, "created_at"))
 
 
+def returning_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Places that left every list for at least one snapshot and came back later."""
+    return reports.returning_places(history(spark, folder, "created_at"))
+
+
 def name_variants_per_place(spark: SparkSession, folder: str) -> DataFrame:
     """Places whose names differ beyond case, spacing and Unicode form."""
     return reports.name_variants_per_place(history(spark, folder, "name"))

@@ -217,6 +217,29 @@ def archive_growth(history: DataFrame) -> DataFrame:
     )
 
 
+def returning_places(history: DataFrame) -> DataFrame:
+    """Places that left every list for at least one snapshot and came back later.
+
+    n_returns counts the archives, after the place's first, that hold it while
+    the previous archive in snapshot order does not. Presence rows are matched
+    with the previous archive by an equi-join on (cid, seq).
+    """
+    archives, _ = archive_sequence(history)
+    present = (
+        history.select("cid", "archive_id").distinct().join(archives.select("archive_id", "seq", "created_at"), "archive_id")
+    )
+    earlier = present.select("cid", (F.col("seq") + 1).alias("seq"), F.lit(True).alias("was_present"))
+    flagged = present.join(earlier, ["cid", "seq"], "left")
+    per_place = flagged.groupBy("cid").agg(
+        F.count_if(F.col("was_present").isNull()).alias("entries"),
+        F.min("created_at").alias("first_seen"),
+        F.max("created_at").alias("last_seen"),
+    )
+    return per_place.where(F.col("entries") > 1).select(
+        "cid", (F.col("entries") - 1).cast("long").alias("n_returns"), "first_seen", "last_seen"
+    )
+
+
 def name_variants_per_place(history: DataFrame) -> DataFrame:
     """Places whose names still differ after case, spacing and Unicode form are ignored."""
     named = history.where(F.col("name").isNotNull()).select("cid", "name").distinct()

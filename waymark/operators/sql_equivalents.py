@@ -383,6 +383,21 @@ SELECT s.archive_id, s.created_at, sp.archive_id AS previous_archive_id,
 FROM s LEFT JOIN per USING (seq) LEFT JOIN per prev ON prev.seq = s.seq - 1 LEFT JOIN s sp ON sp.seq = s.seq - 1"""
 )
 
+RETURNING_PLACES_SQL = (
+    "WITH "
+    + _HISTORY
+    + """,
+a AS (SELECT archive_id, max(created_at) AS created_at FROM h GROUP BY archive_id),
+s AS (SELECT *, row_number() OVER (ORDER BY created_at, archive_id) AS seq FROM a),
+p AS (SELECT DISTINCT h.cid, s.seq, s.created_at FROM h JOIN s USING (archive_id)),
+e AS (
+  SELECT cid, count_if(NOT EXISTS (SELECT 1 FROM p q WHERE q.cid = p.cid AND q.seq = p.seq - 1)) AS entries,
+         min(created_at) AS first_seen, max(created_at) AS last_seen
+  FROM p GROUP BY cid
+)
+SELECT cid, entries - 1 AS n_returns, first_seen, last_seen FROM e WHERE entries > 1"""
+)
+
 _MONTH = "strftime(epoch_ms(created_at), '%Y-%m')"
 
 LIST_SIZES_SQL = (
