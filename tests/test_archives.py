@@ -75,6 +75,7 @@ def files(spark):
     no_coords = archive([(JSON_MEMBER, geojson([feature("http://maps.google.com/?cid=5", "x", None)])),
                          (FAV_MEMBER, FAV_CSV.encode()), (WANT_MEMBER, WANT_CSV.encode())])
     missing = archive([(JSON_MEMBER, geojson([])), (FAV_MEMBER, FAV_CSV.encode())])
+    trailing = archive([(JSON_MEMBER, geojson([]) + b" trailing"), (FAV_MEMBER, FAV_CSV.encode()), (WANT_MEMBER, WANT_CSV.encode())])
     now = dt.datetime(2025, 1, 1)
     rows = [
         ("/in/takeout-20250325T224539Z-001.zip", good),
@@ -85,6 +86,7 @@ def files(spark):
         ("/in/takeout-20240103T000000Z-001.zip", missing),
         ("/in/takeout-20240104T000000Z-001.zip", b"not a zip at all"),
         ("/in/takeout-20240105T000000Z-001.tar", good),
+        ("/in/takeout-20240106T000000Z-001.zip", trailing),
     ]
     data = [(p, now, len(c), c) for p, c in rows]
     return spark.createDataFrame(data, schemas.TAKEOUT_FILES)
@@ -108,6 +110,7 @@ def test_quarantine_reasons(spark, files):
         "/in/takeout-20240103T000000Z-001.zip": "missing_member",
         "/in/takeout-20240104T000000Z-001.zip": "not_zip",
         "/in/takeout-20240105T000000Z-001.tar": "not_zip",
+        "/in/takeout-20240106T000000Z-001.zip": "bad_json",
     }
 
 
@@ -172,7 +175,7 @@ def test_end_to_end_load_twice_changes_nothing(spark, files, tmp_path):
     assert store.history.read().count() == history_rows
     assert store.registry.read().count() == 1
     assert {r.reason for r in store.quarantine.read().collect()} == {"no_timestamp", "bad_json", "missing_member", "not_zip"}
-    assert store.quarantine.read().count() == 6
+    assert store.quarantine.read().count() == 7
 
 
 def test_streaming_ingest_equals_batch_load(spark, files, tmp_path):

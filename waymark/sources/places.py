@@ -38,14 +38,22 @@ OBSERVATION_COLUMNS = (
 )
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON object document ends with its closing brace, then only JSON white space.
+DOCUMENT_END = r"\}[ \t\n\r]*\z"
 
 
 def json_members(members: DataFrame) -> DataFrame:
-    """Parsed GeoJSON members; ``doc_ok`` is false when the text has no features array."""
+    """Parsed GeoJSON members; ``doc_ok`` is false without a features array or with text after the document."""
     parsed = members.where(F.col("member").endswith(".json") & F.col("text").isNotNull()).select(
-        "path", "hash", "member", "member_pos", F.from_json("text", schemas.GEOJSON_DOCUMENT, JSON_OPTIONS).alias("doc")
+        "path",
+        "hash",
+        "member",
+        "member_pos",
+        F.from_json("text", schemas.GEOJSON_DOCUMENT, JSON_OPTIONS).alias("doc"),
+        # from_json ignores text after the document; a document object must end the member.
+        F.col("text").rlike(DOCUMENT_END).alias("complete"),
     )
-    return parsed.withColumn("doc_ok", F.col("doc.features").isNotNull())
+    return parsed.withColumn("doc_ok", F.col("doc.features").isNotNull() & F.col("complete"))
 
 
 def json_features(members: DataFrame) -> DataFrame:
