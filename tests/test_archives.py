@@ -197,7 +197,7 @@ def test_streaming_ingest_equals_batch_load(spark, files, tmp_path):
         return store
 
     streamed = fresh_store("streamed")
-    query = start_ingest(spark, str(inbox), streamed, entries, str(tmp_path / "ck"), max_files_per_trigger=1)
+    query = start_ingest(spark, str(inbox), streamed, entries, str(tmp_path / "ck"), max_files_per_trigger=3)
     query.awaitTermination()
     batch = fresh_store("batch")
     takeout_elt(files, batch, entries)
