@@ -58,3 +58,14 @@ def test_export_keeps_empty_names(spark, tmp_path):
 
 def test_tables_read_declared_columns(spark, sf001):
     assert tables.observations(spark, sf001).columns == [f.name for f in schemas.OBSERVATIONS.fields]
+
+
+def test_export_round_trip_on_stored_table(spark, sf001):
+    from waymark.plans.export import export_csv_by_type_job
+
+    files = {"favourite": "favourites.csv", "saved": "saved.csv", "wishlist": "wishlist.csv"}
+    expected = sorted(
+        (files[r.type], r.cid, r.lat, r.lon, r.name) for r in jobs.export_projection(spark, sf001).collect()
+    )
+    got = sorted(tuple(r) for r in export_csv_by_type_job(spark, sf001).collect())
+    assert got == expected
