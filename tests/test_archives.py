@@ -223,3 +223,23 @@ def test_folder_reader_matches_table_shape(spark, files, tmp_path):
     got = sorted((r.path.rsplit("/", 1)[1], r.size_bytes) for r in read.select("path", "size_bytes").collect())
     want = sorted((r.path.rsplit("/", 1)[1], r.size_bytes) for r in files.select("path", "size_bytes").collect())
     assert got == want
+
+
+def test_end_to_end_load_equals_the_jobs_composed(spark, sf0001):
+    from waymark import jobs, tables
+    from waymark.operators import golden, staging, survivorship
+    from waymark.plans.elt import takeout_elt_job
+
+    loaded = sorted(tuple(r) for r in takeout_elt_job(spark, sf0001).collect())
+
+    mem = jobs.archive_members(spark, sf0001)
+    registry = tables.archive_registry(spark, sf0001)
+    status = places.file_status(mem)
+    loadable = places.loadable_files(status, registry)
+    registered = archives.register(loadable, registry)
+    new_rows = places.attach_archive(places.union_sources(mem, loadable), registered)
+    stored = staging.dedupe_observations(tables.observations(spark, sf0001))
+    history = staging.stage_places(new_rows, history=stored)
+    candidates = survivorship.promote(history, tables.coordinate_entries(spark, sf0001))
+    composed = golden.upsert(tables.published_places(spark, sf0001), candidates, on_invalid="skip")
+    assert loaded == sorted(tuple(r) for r in composed.collect())
