@@ -10,6 +10,8 @@ at a time, however long a text is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 #: Bytes of text hashed at once; a longer run without white space makes a longer block.
@@ -92,6 +94,18 @@ def shingles(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def gram_hashes(data: np.ndarray, width: int) -> tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Hash of every ``width`` consecutive bytes, and a function for the hashes of other spans of the same bytes."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
+
+    def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * down[starts])
+
+    return mix((sums[width:] - sums[:-width]) * down[: len(data) - width + 1]), spans
+
+
 def distinct(hashes: np.ndarray) -> np.ndarray:
     """Sorted distinct hashes."""
     ordered = np.sort(hashes)
