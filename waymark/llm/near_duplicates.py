@@ -31,7 +31,7 @@ from waymark.llm.tasks import documents, identified_texts, map_texts, saved
 WIDTH = 5
 #: Two texts are linked from this share of common shingles on, in per cent.
 SIMILARITY = 75
-RETAINED = 192
+RETAINED = 160
 
 #: Common values that two sketches of linked texts have at least, if either is cut off.
 _LEAST_SHARED = int(RETAINED * SIMILARITY / 100 - 5.5 * np.sqrt(RETAINED * SIMILARITY * (100 - SIMILARITY)) / 100)
@@ -46,29 +46,35 @@ def _set_of(text: str | None) -> np.ndarray:
     return distinct(shingles(words(text_bytes(text))[0], WIDTH).view(np.int64))
 
 
+def _fingerprint(shingle_set: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingle_set.tobytes(), digest_size=16).digest()
+
+
 def _signatures(texts: list[str | None]) -> dict[str, list]:
     sets = [_set_of(t) for t in texts]
     return {
         "n_shingles": [len(s) for s in sets],
-        "fingerprint": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
+        "fingerprint": [_fingerprint(s) for s in sets],
         "sketch": [s[:RETAINED] for s in sets],
     }
 
 
 def _full_sets(texts: list[str | None]) -> dict[str, list]:
-    return {"shingles": [_set_of(t) for t in texts]}
+    sets = [_set_of(t) for t in texts]
+    return {"fingerprint": [_fingerprint(s) for s in sets], "shingles": sets}
 
 
 def _listed(classes: DataFrame) -> DataFrame:
     """The rarest retained hashes of each class that overlaps enough with others: (``id``, ``n``, ``value``, ``at``)."""
-    values = classes.select("id", "n", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+    values = classes.select("id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
     needed = F.when(F.col("n") > F.col("held"), F.lit(_LEAST_SHARED)).otherwise(F.ceil(F.col("n") * SIMILARITY / 100))
     by_rarity = F.sort_array(F.collect_list(F.struct("times", "value")))  # at most RETAINED values a class
     return (
         values.join(shared, "value")
-        .groupBy("id", "n", "held")
+        .groupBy("id")
         .agg(by_rarity.alias("values"))
+        .join(classes.select("id", "n", F.least("n", F.lit(RETAINED)).alias("held")), "id")
         .where(F.size("values") >= needed)
         # Values that no other class has come first in the order and are not listed.
         .withColumn("private", F.col("held") - F.size("values"))
@@ -150,27 +156,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = identified_texts(docs)
     schema = "n_shingles long, fingerprint binary, sketch array<long>"
-    signed = saved(map_texts(texts, _signatures, schema, dropped=("text",)), "sketches")
+    signed = saved(
+        map_texts(texts, _signatures, schema, dropped=("text",)).withColumn("id", F.monotonically_increasing_id()), "sketches"
+    )
     known = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = known.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    classes = (
-        known.join(copies.withColumnRenamed("id", "doc_id"), ["fingerprint", "doc_id"], "left_semi")
-        .dropDuplicates(["fingerprint", "doc_id"])
-        .select(F.struct("doc_id", "fingerprint").alias("key"), F.col("n_shingles").alias("n"), "sketch")
+    # Each distinct set of shingles is a class, represented by its smallest document.
+    copies = saved(
+        known.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "id")).alias("first")).select("fingerprint", "first.*"), "classes"
     )
-    # A class is named by its smallest document; the hash tells apart versions under one id.
-    classes = classes.select(F.xxhash64("key").alias("id"), "key", "n", "sketch")
+    classes = known.select("id", F.col("n_shingles").alias("n"), "sketch").join(copies.select("id"), "id", "left_semi")
     listed = saved(_listed(classes), "inverted-lists")
-    suspects = listed.select("id").distinct()
-    cut = F.col("n") > RETAINED
-    chosen = saved(classes.join(suspects, "id", "left_semi"), "overlapping-classes")
-    long_texts = texts.join(chosen.where(cut).select("id", F.col("key.doc_id").alias("doc_id")), "doc_id")
-    # Versions under one id give several sets; the fingerprint finds the right one.
-    full = map_texts(long_texts, _full_sets, "shingles array<long>", dropped=("text",))
-    wanted = chosen.where(cut).select("id", "n", F.slice("sketch", 1, 8).alias("start"))
-    full = full.join(wanted, "id").where((F.size("shingles") == F.col("n")) & (F.slice("shingles", 1, 8) == F.col("start")))
-    whole = chosen.where(~cut).select("id", F.col("sketch").alias("shingles"))
-    sets = saved(whole.unionByName(full.dropDuplicates(["id"]).select("id", "shingles")), "shingle-sets")
+    suspects = copies.join(listed.select("id").distinct(), "id", "left_semi")
+    again = texts.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
+    full = map_texts(again, _full_sets, "fingerprint binary, shingles array<long>", dropped=("text",))
+    sets = saved(full.join(suspects, ["doc_id", "fingerprint"]).dropDuplicates(["id"]).select("id", "shingles"), "shingle-sets")
 
     # Each class against the centre that it meets in most lists. A list's centre is the class with the fewest rarer values.
     centres = listed.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct("at", "id")).alias("centre"))
@@ -182,7 +181,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
     first = saved(_confirmed(nearest, sets), "links-to-centres")
-    joined = suspects.join(first.toDF("id", "label"), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+    joined = suspects.select("id").join(first.toDF("id", "label"), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     labels = saved(_follow(_follow(joined)), "first-labels")
 
     # What is still apart within a list: members outside its largest part, against all the others.
@@ -201,23 +200,23 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     second = _confirmed(others, sets)
 
     # From classes back to documents: a document belongs to the group of its class.
-    names = chosen.select("id", F.col("key.doc_id").alias("doc_id"))
+    names = copies.select("id", "doc_id")
     links = (
         first.union(second)
         .join(names.toDF("a", "doc_a"), "a")
         .join(names.toDF("b", "doc_b"), "b")
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
     )
-    of_copies = known.join(copies, "fingerprint").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    versions = of_copies.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")).where(F.col("low") < F.col("high"))
-    several = of_copies.join(versions.select("a"), "a", "left_semi")  # only ids with several texts need more than their class
-    grouped = components(links.union(several).where(F.col("a") != F.col("b")))
-    own = signed.select("doc_id", "n_shingles", "fingerprint").join(copies, "fingerprint", "left")
-    return own.join(grouped.toDF("id", "label"), "id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "id", "doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    to_class = copies.select("fingerprint", F.col("doc_id").alias("class_id"))
+    members = known.select("doc_id", "fingerprint").join(to_class, "fingerprint").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
+    versions = members.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")).where(F.col("low") < F.col("high"))
+    several = members.join(versions.select("a"), "a", "left_semi")  # only an id with several texts links classes by itself
+    grouped = components(links.union(several).where(F.col("a") != F.col("b"))).toDF("class_id", "label")
+    own = signed.select("doc_id", "n_shingles", "fingerprint").join(to_class, "fingerprint", "left").join(grouped, "class_id", "left")
+    group = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "class_id", "doc_id"))
+    return own.select("doc_id", "n_shingles", group.alias("component_id")).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    )
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
