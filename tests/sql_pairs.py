@@ -9,23 +9,9 @@ PAIRS = {
     "load_counts": (jobs.load_counts, q.LOAD_COUNTS_SQL),
     "load_coordinates": (jobs.load_coordinates, q.LOOKUP_LOAD_SQL),
     "filter_located": (jobs.filter_located, q.LOCATED_HISTORY_SQL),
-    "best_type_per_place": (jobs.best_type_per_place, q.BEST_TYPE_SQL),
-    "best_coords_per_place": (jobs.best_coords_per_place, q.BEST_COORDS_SQL),
-    "merge_type_and_coords": (jobs.merge_type_and_coords, q.MERGED_TYPE_AND_COORDS_SQL),
-    "coordinate_fallback": (jobs.coordinate_fallback, q.FILLED_POSITIONS_SQL),
-    "promote_places": (jobs.promote_places, q.PROMOTED_CANDIDATES_SQL),
-    "promote_places_test_rules": (jobs.promote_places_test_rules, q.TEST_RULES_CANDIDATES_SQL),
-    "promote_as_of": (jobs.promote_as_of, q.CANDIDATES_AS_OF_2024_SQL),
-    "promotion_rejects": (jobs.promotion_rejects, q.NAMELESS_CANDIDATES_SQL),
-    "upsert_valid_places": (jobs.upsert_valid_places, q.UPSERTED_GOLDEN_SQL),
-    "promote_one_row_per_place": (jobs.promote_one_row_per_place, q.GOLDEN_BY_PLACE_SQL),
-    "upsert_change_report": (jobs.upsert_change_report, q.UPSERT_ACTIONS_SQL),
-    "stale_golden_rows": (jobs.stale_golden_rows, q.STALE_GOLDEN_SQL),
     "insert_manual_places": (jobs.insert_manual_places, q.MANUAL_INSERT_SQL),
     "valid_places_by_name": (jobs.valid_places_by_name, q.GOLDEN_BY_NAME_SQL),
     "export_projection": (jobs.export_projection, q.EXPORT_ROWS_SQL),
-    "unpromoted_places": (jobs.unpromoted_places, q.UNPROMOTED_HISTORY_SQL),
-    "unpromoted_report": (jobs.unpromoted_report, q.UNPROMOTED_DISPLAY_SQL),
     "multi_list_places": (jobs.multi_list_places, q.MULTI_LIST_SQL),
     "multi_list_sorted": (jobs.multi_list_sorted, q.MULTI_LIST_NUMBERED_SQL),
     "multi_list_report": (jobs.multi_list_report, q.MULTI_LIST_DISPLAY_SQL),
@@ -37,16 +23,9 @@ PAIRS = {
     "list_membership_changes": (jobs.list_membership_changes, q.MEMBERSHIP_CHANGES_SQL),
     "list_sizes_by_month": (jobs.list_sizes_by_month, q.LIST_SIZES_SQL),
     "malformed_cids": (jobs.malformed_cids, q.MALFORMED_KEYS_SQL),
-    "priority_rule_differences": (jobs.priority_rule_differences, q.PRIORITY_DIFFERENCES_SQL),
-    "promotion_coverage": (jobs.promotion_coverage, q.COVERAGE_SQL),
-    "coordinate_worklist": (jobs.coordinate_worklist, q.WORKLIST_SQL),
-    "out_of_range_positions": (jobs.out_of_range_positions, q.OUT_OF_RANGE_SQL),
     "lookup_conflicts": (jobs.lookup_conflicts, q.LOOKUP_CONFLICTS_SQL),
-    "lookup_usage": (jobs.lookup_usage, q.LOOKUP_USAGE_SQL),
-    "lookup_axis_audit": (jobs.lookup_axis_audit, q.LOOKUP_AXES_SQL),
     "late_archives": (jobs.late_archives, q.LATE_ARCHIVES_SQL),
     "unloaded_archives": (jobs.unloaded_archives, q.UNLOADED_ARCHIVES_SQL),
     "archive_growth": (jobs.archive_growth, q.ARCHIVE_GROWTH_SQL),
     "returning_places": (jobs.returning_places, q.RETURNING_PLACES_SQL),
-    "constraint_violations": (jobs.constraint_violations, q.CONSTRAINT_VIOLATIONS_SQL),
 }

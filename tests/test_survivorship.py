@@ -1,4 +1,4 @@
-"""Golden-record promotion on a hand-built six-place history, under both rule sets."""
+"""Golden-record promotion on a small made-up history, with results worked out by hand for both rule sets."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,29 +6,26 @@ from pyspark.sql import functions as F
 from waymark import schemas
 from waymark.operators import golden, reports, staging, survivorship
 
-T = 1742942739000  # snapshot time of the one archive
+T = 1700000000000  # time of the newer snapshot
 
 
 def history_rows():
+    # Made-up places; each letter of the key stands for one rule of the promotion.
     return [
-        # a: name and position come from different rows
-        ("8856533912450397032", "saved", "Frigerio", 45.4705773, 9.2267936, T, 1),
-        ("8856533912450397032", "favourite", "Pasticceria Frigerio", None, None, T, 1),
-        # b: list priority breaks the tie in time
-        ("9280294067377638127", "saved", "Stranero", 52.5521869, 13.363924, T, 1),
-        ("9280294067377638127", "wishlist", "Stranero", None, None, T, 1),
-        # c: position only from the lookup
-        ("9801820346085070797", "saved", "Antica Dolceria Bonajuto", None, None, T, 1),
-        ("9801820346085070797", "wishlist", "Antica Dolceria Bonajuto", None, None, T, 1),
-        # d: position from the wishlist row
-        ("9821492782070818882", "saved", "Dicke Wirtin", None, None, T, 1),
-        ("9821492782070818882", "wishlist", "Dicke Wirtin", 52.5065268, 13.3235691, T, 1),
-        # e: the lookup never overrides an extracted position
-        ("16514378006705205331", "saved", "Al Padellone", 52.5065268, 13.3235691, T, 1),
-        ("16514378006705205331", "wishlist", "Al Padellone", None, None, T, 1),
-        # f: recency beats priority
-        ("11111111111111111111", "favourite", "Peggiorato un pochino", 5.0, 9.0, 1000000000001, 1),
-        ("11111111111111111111", "saved", "Peggiorato un pochino", 4.0, 8.0, 1000000000002, 1),
+        # A: a later snapshot on a lower-ranking list wins, and keeps the older full position
+        ("A", "favourite", "Old mill", 10.5, 20.5, T - 1000, 1),
+        ("A", "saved", "New mill", None, 21.5, T, 2),
+        # B: three lists in one snapshot, so the ranking of the lists decides
+        ("B", "saved", "Pier", 1.0, 2.0, T, 2),
+        ("B", "wishlist", "The pier", None, None, T, 2),
+        ("B", "favourite", "My pier", None, None, T, 2),
+        # C: half a position, the other axis comes from the lookup
+        ("C", "wishlist", "Cave", 7.25, None, T, 2),
+        # D: no position anywhere
+        ("D", "saved", "Dune", None, None, T, 2),
+        # E: saved against wishlist, where the two rule sets differ
+        ("E", "saved", "East gate", 3.0, 4.0, T, 2),
+        ("E", "wishlist", "East gate", None, None, T, 2),
     ]
 
 
@@ -39,29 +36,21 @@ def history(spark):
 
 @pytest.fixture()
 def entries(spark):
-    rows = [
-        (1, "9801820346085070797", 36.860213, 14.7598901, None),
-        (2, "16514378006705205331", 1.2, 3.4, None),
-    ]
+    rows = [(1, "C", 50.0, 60.0, None), (2, "B", 70.0, 80.0, None)]
     return spark.createDataFrame(rows, schemas.COORDINATE_ENTRIES)
 
 
 def as_dict(df):
-    return {r.cid: (r.type, r.latitude, r.longitude) for r in df.collect()}
+    return {r.cid: (r.type, r.name, r.latitude, r.longitude) for r in df.collect()}
 
 
 def test_default_rules(history, entries):
-    got = as_dict(survivorship.promote(history, entries))
-    assert got == {
-        "8856533912450397032": ("favourite", 45.4705773, 9.2267936),
-        "9280294067377638127": ("wishlist", 52.5521869, 13.363924),
-        "9801820346085070797": ("wishlist", 14.7598901, 36.860213),
-        "9821492782070818882": ("wishlist", 52.5065268, 13.3235691),
-        "16514378006705205331": ("wishlist", 52.5065268, 13.3235691),
-        "11111111111111111111": ("saved", 4.0, 8.0),
+    assert as_dict(survivorship.promote(history, entries)) == {
+        "A": ("saved", "New mill", 10.5, 20.5),
+        "B": ("favourite", "My pier", 1.0, 2.0),
+        "C": ("wishlist", "Cave", 7.25, 50.0),  # the lookup's latitude column holds the longitude
+        "E": ("wishlist", "East gate", 3.0, 4.0),
     }
-    names = {r.cid: r.name for r in survivorship.promote(history, entries).collect()}
-    assert names["8856533912450397032"] == "Pasticceria Frigerio"
 
 
 def test_alternative_rules(history, entries):
@@ -70,27 +59,42 @@ def test_alternative_rules(history, entries):
             history, entries, priority=schemas.ALTERNATE_PRIORITY, lookup_swapped=False, located_only=False
         )
     )
-    assert got["8856533912450397032"] == ("favourite", 45.4705773, 9.2267936)
-    assert got["9280294067377638127"] == ("saved", 52.5521869, 13.363924)
-    assert got["9801820346085070797"] == ("saved", 36.860213, 14.7598901)
-    assert got["9821492782070818882"] == ("saved", 52.5065268, 13.3235691)
-    assert got["16514378006705205331"] == ("saved", 52.5065268, 13.3235691)
-    assert got["11111111111111111111"] == ("saved", 4.0, 8.0)
+    assert got == {
+        "A": ("saved", "New mill", 10.5, 20.5),
+        "B": ("favourite", "My pier", 1.0, 2.0),
+        "C": ("wishlist", "Cave", 7.25, 60.0),
+        "D": ("saved", "Dune", None, None),
+        "E": ("saved", "East gate", 3.0, 4.0),
+    }
 
 
-def test_reports_on_six_places(spark, history, entries):
+def test_upsert_reports_and_stale_rows(spark, history, entries):
     candidates = survivorship.promote(history, entries)
-    empty = spark.createDataFrame([], schemas.GOLDEN)
-    table = golden.upsert(empty, candidates)
+    published = spark.createDataFrame(
+        [
+            ("A", "favourite", "Old mill", 10.5, 20.5),  # left this list since
+            ("B", "favourite", "Pier", 0.0, 0.0),  # to be updated
+            ("Z", "saved", "By hand", 9.0, 9.0),  # never observed
+        ],
+        schemas.GOLDEN,
+    )
+    table = golden.upsert(published, candidates)
+    assert sorted((r.cid, r.type, r.name) for r in table.collect()) == [
+        ("A", "favourite", "Old mill"),
+        ("A", "saved", "New mill"),
+        ("B", "favourite", "My pier"),
+        ("C", "wishlist", "Cave"),
+        ("E", "wishlist", "East gate"),
+        ("Z", "saved", "By hand"),
+    ]
+    stale = golden.stale_rows(table, candidates).collect()
+    assert [(r.cid, r.type, r.current_type) for r in stale] == [("A", "favourite", "saved")]
     unpromoted = reports.unpromoted_places(history, table).collect()
-    assert len(unpromoted) == 6
-    assert {(r.cid, r.type) for r in unpromoted if r.cid == "11111111111111111111"} == {
-        ("11111111111111111111", "favourite")
-    }
-    multi = reports.multi_list_places(history).collect()
-    assert len(multi) == 6 and all(r.occurrence_count == 2 for r in multi)
-    by_type = {r.type: r["count"] for r in table.groupBy("type").count().collect()}
-    assert by_type == {"favourite": 1, "saved": 1, "wishlist": 4}
+    assert sorted((r.cid, r.type) for r in unpromoted) == [
+        ("B", "saved"), ("B", "wishlist"), ("D", "saved"), ("E", "saved")
+    ]
+    multi = {r.cid: r.occurrence_count for r in reports.multi_list_places(history).collect()}
+    assert multi == {"B": 3, "E": 2}
 
 
 def test_nameless_winner_fails_by_default_and_is_skipped_on_request(spark, entries):

@@ -116,7 +116,8 @@ TAKEOUT_FILES = T.StructType(
     ]
 )
 
-# GeoJSON document of the saved-places member; coordinates are [lon, lat].
+# GeoJSON document of the saved-places member; coordinates are [lon, lat], read as text so that
+# one odd value does not lose the array.
 GEOJSON_DOCUMENT = T.StructType(
     [
         T.StructField(
@@ -127,7 +128,7 @@ GEOJSON_DOCUMENT = T.StructType(
                         T.StructField(
                             "geometry",
                             T.StructType(
-                                [T.StructField("coordinates", T.ArrayType(T.DoubleType()))]
+                                [T.StructField("coordinates", T.ArrayType(T.StringType()))]
                             ),
                         ),
                         T.StructField(

@@ -14,8 +14,10 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+import json
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -28,12 +30,13 @@ from waymark import schemas
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_SCHEMA = (
-    "path string, hash string, zip_ok boolean, member string, member_pos int, entry string, text string"
+    "path string, hash string, zip_ok boolean, member string, member_pos int, entry string, text string,"
+    " json_ok boolean"
 )
 ENTRY_SCHEMA = "path string, zip_ok boolean, entry_pos int, entry string, size long"
 RECORD_SCHEMA = (
     "path string, hash string, member string, member_pos int, parse_ok boolean, ordinal long, title string,"
-    " url string, extra_fields boolean"
+    " url string"
 )
 
 _BOM = "\ufeff"
@@ -53,6 +56,27 @@ def decode_member(raw: bytes) -> str:
     return text[1:] if text.startswith(_BOM) else text
 
 
+def _read_entry(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
+    """Text of an entry; None when it is damaged, encrypted or packed in an unknown way."""
+    try:
+        return decode_member(archive.read(info))
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
+        return None
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def is_json(text: str) -> bool:
+    """Whether the whole text is one JSON document; NaN and Infinity are not JSON."""
+    try:
+        json.loads(text, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return False
+    return True
+
+
 def first_matching_entries(names: Sequence[str], requested: Sequence[str]) -> list[int | None]:
     """For each requested name, the index of the first entry (directory order) ending with it."""
     found: list[int | None] = []
@@ -63,7 +87,7 @@ def first_matching_entries(names: Sequence[str], requested: Sequence[str]) -> li
 
 def _member_rows(requested: tuple[str, ...]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols: dict[str, list] = {k: [] for k in ("path", "hash", "zip_ok", "member", "member_pos", "entry", "text")}
+        cols: dict[str, list] = {k: [] for k in ("path", "hash", "zip_ok", "member", "member_pos", "entry", "text", "json_ok")}
         held = 0
         for batch in batches:
             paths = batch.column("path").to_pylist()
@@ -78,10 +102,7 @@ def _member_rows(requested: tuple[str, ...]):
                     entry = text = None
                     if idx is not None:
                         entry = infos[idx].filename
-                        try:
-                            text = decode_member(archive.read(infos[idx]))
-                        except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
-                            text = None
+                        text = _read_entry(archive, infos[idx])
                     cols["path"].append(path)
                     cols["hash"].append(digest)
                     cols["zip_ok"].append(archive is not None)
@@ -89,6 +110,7 @@ def _member_rows(requested: tuple[str, ...]):
                     cols["member_pos"].append(pos)
                     cols["entry"].append(entry)
                     cols["text"].append(text)
+                    cols["json_ok"].append(is_json(text) if text is not None and want.endswith(".json") else None)
                     held += len(text or "")
                 if held >= _FLUSH_BYTES:
                     yield _batch(cols, MEMBER_ARROW)
@@ -108,6 +130,7 @@ MEMBER_ARROW = pa.schema(
         ("member_pos", pa.int32()),
         ("entry", pa.string()),
         ("text", pa.string()),
+        ("json_ok", pa.bool_()),
     ]
 )
 ENTRY_ARROW = pa.schema(
@@ -123,7 +146,6 @@ RECORD_ARROW = pa.schema(
         ("ordinal", pa.int64()),
         ("title", pa.string()),
         ("url", pa.string()),
-        ("extra_fields", pa.bool_()),
     ]
 )
 
@@ -137,7 +159,9 @@ def scan_members(files: DataFrame, requested: Sequence[str] = schemas.REQUESTED_
     """One row per archive file and requested member: its hash, the matching entry and its text.
 
     ``zip_ok`` is false when the bytes are not a readable ZIP; ``entry`` and
-    ``text`` are NULL when no entry name ends with the requested name. Each
+    ``text`` are NULL when no entry name ends with the requested name; an entry
+    without text could not be read. ``json_ok`` tells of JSON members whether
+    the text is one complete document. Each
     input record is a whole archive, so sessions running this should keep
     ``spark.sql.execution.arrow.maxRecordsPerBatch`` small (see
     :data:`waymark.session.ARCHIVES_PER_ARROW_BATCH`).
@@ -169,12 +193,13 @@ def scan_entries(files: DataFrame) -> DataFrame:
 
 
 def split_csv(text: str, url_column: str = "URL", title_column: str = "Title"):
-    """Records of a headered CSV text as (ordinal, title, url, extra_fields).
+    """Records of a headered CSV text as (ordinal, title, url).
 
     Returns None when the text cannot be parsed or its header has no URL
     column. Fields bind by header name; a missing field reads as ''. Blank
-    lines are not records.
+    lines are not records. Fields may be of any length.
     """
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     try:
         rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
     except csv.Error:
@@ -191,7 +216,7 @@ def split_csv(text: str, url_column: str = "URL", title_column: str = "Title"):
             continue
         title = fields[title_at] if title_at is not None and title_at < len(fields) else ""
         url = fields[url_at] if url_at < len(fields) else ""
-        out.append((ordinal, title, url, len(fields) > len(header)))
+        out.append((ordinal, title, url))
         ordinal += 1
     return out
 
@@ -208,15 +233,15 @@ def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ):
             parsed = split_csv(text) if text is not None else None
             if parsed is None:
-                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, False, None, None, None, None)):
+                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, False, None, None, None)):
                     cols[k].append(v)
                 continue
             if not parsed:
                 # A readable member without records still gets one row, so it counts as 0 records.
-                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, None, None, None, None)):
+                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, None, None, None)):
                     cols[k].append(v)
-            for ordinal, title, url, extra in parsed:
-                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, ordinal, title, url, extra)):
+            for ordinal, title, url in parsed:
+                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, ordinal, title, url)):
                     cols[k].append(v)
         yield _batch(cols, RECORD_ARROW)
 

@@ -38,22 +38,19 @@ OBSERVATION_COLUMNS = (
 )
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A JSON object document ends with its closing brace, then only JSON white space.
-DOCUMENT_END = r"\}[ \t\n\r]*\z"
 
 
 def json_members(members: DataFrame) -> DataFrame:
-    """Parsed GeoJSON members; ``doc_ok`` is false without a features array or with text after the document."""
+    """Parsed GeoJSON members; ``doc_ok`` is false unless the text is one JSON document with a features array."""
     parsed = members.where(F.col("member").endswith(".json") & F.col("text").isNotNull()).select(
         "path",
         "hash",
         "member",
         "member_pos",
         F.from_json("text", schemas.GEOJSON_DOCUMENT, JSON_OPTIONS).alias("doc"),
-        # from_json ignores text after the document; a document object must end the member.
-        F.col("text").rlike(DOCUMENT_END).alias("complete"),
+        "json_ok",
     )
-    return parsed.withColumn("doc_ok", F.col("doc.features").isNotNull() & F.col("complete"))
+    return parsed.withColumn("doc_ok", F.col("doc.features").isNotNull() & F.col("json_ok"))
 
 
 def json_features(members: DataFrame) -> DataFrame:
@@ -70,8 +67,8 @@ def json_features(members: DataFrame) -> DataFrame:
         F.col("f.properties.google_maps_url").alias("url"),
         is_cid_url("f.properties.google_maps_url").alias("valid"),
         F.col("f.properties.location.name").alias("name"),
-        F.get(coords, 1).alias("latitude"),
-        F.get(coords, 0).alias("longitude"),
+        F.get(coords, 1).try_cast("double").alias("latitude"),
+        F.get(coords, 0).try_cast("double").alias("longitude"),
         coords.isNull().alias("no_coordinates"),
     )
 
@@ -160,10 +157,13 @@ def member_counts(members: DataFrame) -> DataFrame:
 
 def file_status(members: DataFrame) -> DataFrame:
     """One row per file: hash, snapshot time and which checks its content fails."""
+    unreadable = F.col("entry").isNotNull() & F.col("text").isNull()
     per_file = members.groupBy("path").agg(
         F.first("hash").alias("hash"),
         F.min(F.col("zip_ok").cast("int")).alias("zip_ok"),
         F.count_if(F.col("entry").isNull()).alias("missing"),
+        F.count_if(unreadable & F.col("member").endswith(".json")).alias("json_unread"),
+        F.count_if(unreadable & F.col("member").endswith(".csv")).alias("csv_unread"),
     )
     js = json_members(members).groupBy("path").agg(F.count_if(~F.col("doc_ok")).alias("json_bad_doc"))
     js_feat = json_features(members).groupBy("path").agg(
@@ -180,8 +180,8 @@ def file_status(members: DataFrame) -> DataFrame:
             snapshot_time("path").alias("created_at"),
             (F.col("zip_ok") == 1).alias("zip_ok"),
             (F.col("missing") > 0).alias("missing_member"),
-            ((F.coalesce("json_bad_doc", F.lit(0)) + F.coalesce("json_bad_feature", F.lit(0))) > 0).alias("bad_json"),
-            (F.coalesce("csv_bad", F.lit(0)) > 0).alias("bad_csv"),
+            ((F.col("json_unread") + F.coalesce("json_bad_doc", F.lit(0)) + F.coalesce("json_bad_feature", F.lit(0))) > 0).alias("bad_json"),
+            ((F.col("csv_unread") + F.coalesce("csv_bad", F.lit(0))) > 0).alias("bad_csv"),
         )
     )
 
