@@ -9,7 +9,8 @@ sketch. Texts that share most shingles share most of their sketches, so:
    in one of them, while passages that half the corpus has are hardly listed,
 3. every class is first held against the one centre that it meets most often,
    which joins large groups without comparing all their members. After that,
-   only members of a list that are still apart are compared,
+   only members of a list that are still apart are compared, and only if
+   enough of their shingles occur in other texts at all,
 4. the sketch of the union estimates the similarity and drops clear misses,
 5. the full sets decide.
 
@@ -100,6 +101,16 @@ def _can_overlap() -> Column:
     return enough | (F.greatest("n", "n_") > RETAINED)
 
 
+def _common_sizes(sets: DataFrame) -> DataFrame:
+    """How many shingles of each whole set at least one of the others has too, as (``id``, ``common``)."""
+    values = sets.select("id", F.explode("shingles").alias("value"))
+    own = values.groupBy("value").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("id")).where("times = 1")
+    private = own.groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
+    return sets.select("id", F.size("shingles").alias("size")).join(private, "id", "left").select(
+        "id", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (``a``, ``b``) that are linked, by estimate first and then on full sets."""
     few = sets.select("id", F.slice("shingles", 1, _ESTIMATED).alias("few"))
@@ -188,11 +199,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     apart = listed.join(labels, "id")
     parts = apart.groupBy("value", "label").count()
     largest = parts.groupBy("value").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = saved(apart.join(largest.where(F.col("parts") > 1), "value"), "lists-in-parts")
-    outside = split.where(F.col("label") != F.col("main")).select("value", *[F.col(c).alias(f"{c}_") for c in ("id", "n", "at", "label")])
+    parted = saved(apart.join(largest.where(F.col("parts") > 1), "value"), "lists-in-parts")
+    # Shingles that nobody else in these lists has count against every link; this is known from whole sets, without sampling error.
+    common = _common_sizes(sets.join(parted.select("id").distinct(), "id", "left_semi"))
+    split = saved(parted.join(common, "id").where(100 * F.col("common") >= SIMILARITY * F.col("n")), "lists-with-common-sizes")
+    outside = split.where(F.col("label") != F.col("main")).select(
+        "value", *[F.col(c).alias(f"{c}_") for c in ("id", "n", "at", "label", "common")]
+    )
     others = (
         outside.join(split, "value")
         .where((F.col("label") != F.col("label_")) & _similar_sizes(F.col("n"), F.col("n_")) & _can_overlap())
+        .where((100 + SIMILARITY) * F.least("common", "common_") >= SIMILARITY * (F.col("n") + F.col("n_")))
         .where((F.col("label") == F.col("main")) | (F.col("id_") < F.col("id")))
         .select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b"))
     )
