@@ -1,9 +1,15 @@
 """Streams give the batch results, whatever the batch boundaries, and replays add nothing."""
 
+import datetime
+
 from pyspark.sql import functions as F
+from test_damaged_archives import archive
 
 from waymark import jobs, schemas, tables
 from waymark.operators import reports
+from waymark.plans.elt import PlaceStore
+from waymark.streaming import jobs as streams
+from waymark.streaming.ingest import added_history, ingest_batch
 from waymark.streaming.staging import StagingStream
 
 
@@ -74,3 +80,26 @@ def test_golden_refresh_holds_the_final_candidates(spark, sf0001, tmp_path):
     assert {k: golden.get(k) for k in final} == final
     assert {(r.cid, r.type) for r in published.collect()} <= set(golden)
     assert table.current_version()[0] >= 3
+
+
+def test_streamed_tables_equal_batch_results(spark, sf0001):
+    assert canonical(streams.streaming_stage_places(spark, sf0001)) == canonical(jobs.history(spark, sf0001))
+    assert canonical(streams.streaming_multi_list_places(spark, sf0001)) == canonical(jobs.multi_list_places(spark, sf0001))
+
+
+def test_names_of_one_archive_may_come_in_any_batches(spark, tmp_path):
+    entries = spark.createDataFrame([], schemas.COORDINATE_ENTRIES)
+    content = archive()
+    names = ["/in/takeout-20230101T000000Z-001.zip", "/in/takeout-20240101T000000Z-001.zip"]
+
+    def files(paths):
+        return spark.createDataFrame([(p, datetime.datetime(2024, 1, 2), len(content), bytearray(content)) for p in paths], schemas.TAKEOUT_FILES)
+
+    results = []
+    for i, batches in enumerate(([names], [names[:1], names[1:]], [names[1:], names[:1]])):
+        store = PlaceStore(spark, str(tmp_path / f"store{i}"))
+        for paths in batches:
+            ingest_batch(files(paths), store, entries)
+        none = spark.createDataFrame([], schemas.HISTORY)
+        results.append((canonical(added_history(store, none).drop("archive_id")), canonical(store.golden.read().select("cid", "type"))))
+    assert results[0][0] and results[0] == results[1] == results[2]

@@ -33,6 +33,31 @@ def check_candidates(candidates: DataFrame) -> None:
         raise PromotionRejected(f"candidates without a name, e.g. cid {[r.cid for r in bad]}")
 
 
+class RulesBroken(Exception):
+    """A new golden version breaks a declared rule; it was not made current."""
+
+
+def golden_violations(golden: DataFrame) -> DataFrame:
+    """Keys of a golden table that are repeated or have a NULL column, as ``constraint_violations`` rows."""
+    missing = F.lit(False)
+    for c in CANDIDATE_COLUMNS:
+        missing = missing | F.col(c).isNull()
+    key = F.concat(F.coalesce("cid", F.lit("")), F.lit("|"), F.coalesce("type", F.lit("")))
+    return _duplicates(golden, "published_places", key).unionByName(
+        _violations(golden.where(missing), "published_places", "not_null", key)
+    )
+
+
+def check_golden(after: DataFrame, before: DataFrame) -> None:
+    """Raise when a new golden version breaks a rule where the version before it did not."""
+    found = golden_violations(after)
+    if found.isEmpty():
+        return
+    new = found.join(golden_violations(before), ["rule", "key_value"], "left_anti").select("rule", "key_value").limit(5).collect()
+    if new:
+        raise RulesBroken(f"golden table rules broken, e.g. {[(r.rule, r.key_value) for r in new]}")
+
+
 def accepted(candidates: DataFrame) -> DataFrame:
     """Candidates the golden table can hold: a non-NULL name (empty names are valid)."""
     return candidates.where(F.col("name").isNotNull()).select(*CANDIDATE_COLUMNS)
@@ -258,10 +283,6 @@ def constraint_violations(
     reg_null = F.lit(False)
     for c in ("id", "path", "hash", "created_at"):
         reg_null = reg_null | F.col(c).isNull()
-    pub_null = F.lit(False)
-    for c in CANDIDATE_COLUMNS:
-        pub_null = pub_null | F.col(c).isNull()
-    pub_key = F.concat(F.coalesce("cid", F.lit("")), F.lit("|"), F.coalesce("type", F.lit("")))
     orphans = history.join(registry.select(F.col("id").alias("archive_id")), "archive_id", "left_anti")
     parts = [
         _violations(registry.where(reg_null), "archive_registry", "not_null", F.col("id")),
@@ -269,8 +290,7 @@ def constraint_violations(
         _duplicates(registry.where(F.col("hash").isNotNull()), "archive_registry", F.col("hash")),
         _violations(orphans, "stage_places", "foreign_key", F.col("archive_id")),
         _violations(candidates.where(F.col("name").isNull()), "valid_places", "not_null", F.col("cid")),
-        _duplicates(published, "published_places", pub_key),
-        _violations(published.where(pub_null), "published_places", "not_null", pub_key),
+        golden_violations(published),
         _violations(
             lookup.where(F.col("latitude").isNull() | F.col("longitude").isNull()),
             "load_coordinates",

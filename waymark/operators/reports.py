@@ -8,7 +8,7 @@ needs one task to see all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from waymark import schemas
@@ -64,9 +64,14 @@ def unpromoted_places(history: DataFrame, golden: DataFrame) -> DataFrame:
     return history.join(golden.select("cid", "type"), ["cid", "type"], "left_anti")
 
 
-def unpromoted_report(unpromoted: DataFrame) -> DataFrame:
-    """Unpromoted rows formatted for display."""
-    return unpromoted.select(
+def unpromoted_report(unpromoted: DataFrame, counted: Observation | str = "unpromoted_report") -> DataFrame:
+    """Unpromoted rows formatted for display.
+
+    Their number is counted while the report is read, without a second pass:
+    ``counted.get["row_count"]`` has it, or query listeners get it under the given name.
+    """
+    rows = unpromoted.observe(counted, F.count(F.lit(1)).alias("row_count"))
+    return rows.select(
         "archive_id",
         place_url().alias("cid_link"),
         "type",

@@ -15,6 +15,7 @@ assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,25 +38,13 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 class VersionedTable:
     """A table replaced as a whole: each write is a new folder, switched to only on success.
 
-    ``fmt``, ``options`` and ``partition_by`` choose how versions are written
-    and read (Parquet by default); old versions stay where they are.
+    Old versions stay where they are.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        fmt: str = "parquet",
-        options: dict[str, str] | None = None,
-        partition_by: list[str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.fmt = fmt
-        self.options = options or {}
-        self.partition_by = partition_by or []
 
     def _log(self) -> DataFrame | None:
         return _read_or_none(self.spark, f"{self.root}/_versions", VERSION_LOG)
@@ -74,17 +63,27 @@ class VersionedTable:
         return self.read_version(current[1])
 
     def read_version(self, path: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).options(**self.options).schema(self.schema).load(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
-    def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and switch to it; returns the new version number."""
+    def publish(self, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> int:
+        """Write ``df`` as the next version and switch to it; returns the new version number.
+
+        ``check`` gets the written rows before the switch; if it raises, the current version stays.
+        """
+
+        def write(path: str) -> None:
+            df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+            if check is not None:
+                check(self.read_version(path))
+
+        return self.publish_folder(write)
+
+    def publish_folder(self, write: Callable[[str], None]) -> int:
+        """Let ``write`` fill a new version folder, then switch to it."""
         current = self.current_version()
         version = 1 if current is None else current[0] + 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists").format(self.fmt).options(**self.options)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.save(path)
+        write(path)
         self.spark.createDataFrame([(version, path)], VERSION_LOG).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_versions"
         )

@@ -32,8 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waymark import schemas
 from waymark.functions.columns import null_if_nan
-from waymark.operators import golden, reports, survivorship
+from waymark.operators import reports, survivorship
 from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, member_position
+from waymark.plans.publish import publish_upsert
 from waymark.plans.storage import VersionedTable
 
 MULTI_LIST = T.StructType(
@@ -159,7 +160,7 @@ class StagingStream:
         if self.golden is not None:
             touched = history.join(changed.select("cid").distinct(), "cid", "left_semi")
             candidates = survivorship.promote(touched, self.entries)
-            self.golden.publish(golden.upsert(self.golden.read(), candidates, on_invalid="skip"))
+            publish_upsert(self.golden, candidates, on_invalid="skip")
 
     def start(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         return (
