@@ -174,7 +174,9 @@ def insert_manual_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequential_promotion_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The golden table left by promoting and upserting after every archive in snapshot order."""
-    return golden.replay_promotions(history(spark, folder), tables.coordinate_entries(spark, folder))
+    observed = tables.observations(spark, folder)
+    entries = tables.coordinate_entries(spark, folder)
+    return golden.replay_promotions(history(spark, folder), entries, archives=observed.select("archive_id", "created_at"))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,22 +252,22 @@ def incomplete_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     """Per place: first and last snapshot, archives and lists."""
-    return reports.place_lifespan(history(spark, folder, "created_at"))
+    return reports.place_lifespan(tables.observations(spark, folder))
 
 
 def list_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Archives in which a place's set of lists differs from its previous archive."""
-    return reports.list_membership_changes(history(spark, folder, "created_at"))
+    return reports.list_membership_changes(tables.observations(spark, folder))
 
 
 def archive_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive: places held, added and removed against the previous snapshot."""
-    return reports.archive_growth(history(spark, folder, "created_at"))
+    return reports.archive_growth(tables.observations(spark, folder))
 
 
 def returning_places(spark: SparkSession, folder: str) -> DataFrame:
     """Places that left every list for at least one snapshot and came back later."""
-    return reports.returning_places(history(spark, folder, "created_at"))
+    return reports.returning_places(tables.observations(spark, folder))
 
 
 def name_variants_per_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +287,7 @@ def list_sizes_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_place_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot month and list: an approximate distinct-place count."""
-    return reports.approx_place_counts(history(spark, folder, "created_at"))
+    return reports.approx_place_counts(tables.observations(spark, folder))
 
 
 def promotion_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +329,7 @@ def out_of_range_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def priority_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Places whose winning list depends on the list priority used."""
-    return reports.priority_rule_differences(history(spark, folder, "created_at"))
+    return reports.priority_rule_differences(tables.observations(spark, folder))
 
 
 def unloaded_archives(spark: SparkSession, folder: str) -> DataFrame:

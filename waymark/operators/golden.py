@@ -167,7 +167,9 @@ def insert_manual(published: DataFrame, manual: DataFrame) -> tuple[DataFrame, D
     return golden, rejected
 
 
-def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bool = True) -> DataFrame:
+def replay_promotions(
+    history: DataFrame, entries: DataFrame, lookup_swapped: bool = True, archives: DataFrame | None = None
+) -> DataFrame:
     """The golden table left by promoting and upserting after every archive in snapshot order.
 
     Archives are taken in (created_at, archive_id) order; after each, the
@@ -190,8 +192,11 @@ def replay_promotions(history: DataFrame, entries: DataFrame, lookup_swapped: bo
     the running "last complete row" window all reuse that partitioning, and
     one summary row per (cid, block) carries the running value across blocks.
     No place's whole history ever lands in one task.
+
+    ``archives`` may name any table with the ``archive_id`` and ``created_at``
+    of every row of the history, so that listing them need not build the history.
     """
-    archives = history.groupBy("archive_id").agg(F.max("created_at").alias("created_at"))
+    archives = (history if archives is None else archives).groupBy("archive_id").agg(F.max("created_at").alias("created_at"))
     times = with_row_number(archives.select("created_at").distinct(), ["created_at"], "tseq")
     width = block_width(times.count())
     blocks = archives.join(times.select("created_at", blocked("tseq", width).alias("block")), "created_at")

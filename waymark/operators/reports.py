@@ -128,14 +128,10 @@ def completeness_counts(observations: DataFrame) -> DataFrame:
 
 def incomplete_places(observations: DataFrame) -> DataFrame:
     """Records lacking a name or a coordinate, one row per record and issue, with a lookup link."""
-    recs = records(observations)
-    base = ["archive_id", "member", "ordinal"]
-    tail = ["cid", "type", "name", place_url().alias("place_url")]
-    no_name = recs.where(name_missing()).select(*base, F.lit("no_name").alias("issue"), *tail)
-    no_coords = recs.where(coordinate_missing("latitude") | coordinate_missing("longitude")).select(
-        *base, F.lit("no_coordinates").alias("issue"), *tail
-    )
-    return no_name.unionByName(no_coords)
+    no_position = coordinate_missing("latitude") | coordinate_missing("longitude")
+    issues = F.array_compact(F.array(F.when(name_missing(), F.lit("no_name")), F.when(no_position, F.lit("no_coordinates"))))
+    found = records(observations).withColumn("issue", F.explode(issues))
+    return found.select("archive_id", "member", "ordinal", "issue", "cid", "type", "name", place_url().alias("place_url"))
 
 
 # ---------------------------------------------------------------- history summaries
