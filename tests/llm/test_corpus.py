@@ -46,6 +46,17 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_between_whole_and_cut_sketches(spark):
+    """Made-up texts of 118 to 164 shingles, each with a copy that is as much longer as a link allows."""
+    rows = []
+    for i in range(94):
+        n = 118 + i % 47
+        words = [f"w{i}x{j}" for j in range(n * 100 // near_duplicates.SIMILARITY + 4)]
+        rows += [(2 * i, " ".join(words[: n + 4])), (2 * i + 1, " ".join(words))]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in rows}
+
+
 @pytest.mark.parametrize("limits", [{}, {"crowded": 2, "runs_per_bucket": 40}])
 def test_repeated_bytes_equal_brute_force(docs, limits):
     rows = {r.doc_id: (r.text or "").encode() for r in docs.collect() if r.doc_id is not None}

@@ -14,8 +14,9 @@ sketch. Texts that share most shingles share most of their sketches, so:
 4. the sketch of the union estimates the similarity and drops clear misses,
 5. the full sets decide.
 
-Up to k shingles the sketch is the whole set and steps 2 to 5 are exact. Above,
-the bounds allow for 5.5 standard deviations of the sampling error.
+Up to k shingles the sketch is the whole set. Where no linked text can have
+more, steps 2 to 5 are exact. Elsewhere the bounds allow for 5.5 standard
+deviations of the sampling error.
 """
 
 from __future__ import annotations
@@ -69,7 +70,13 @@ def _listed(classes: DataFrame) -> DataFrame:
     """The rarest retained hashes of each class that overlaps enough with others: (``id``, ``n``, ``value``, ``at``)."""
     values = classes.select("id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
-    needed = F.when(F.col("n") > F.col("held"), F.lit(_LEAST_SHARED)).otherwise(F.ceil(F.col("n") * SIMILARITY / 100))
+    whole = F.ceil(F.col("n") * SIMILARITY / 100)
+    needed = (
+        F.when(F.col("n") > F.col("held"), F.lit(_LEAST_SHARED))
+        # A linked text can be longer than a sketch, so that some of what both have is cut off there.
+        .when(100 * F.col("n") > SIMILARITY * RETAINED, F.least(F.lit(_LEAST_SHARED), whole))
+        .otherwise(whole)
+    )
     by_rarity = F.sort_array(F.collect_list(F.struct("times", "value")))  # at most RETAINED values a class
     return (
         values.join(shared, "value")
