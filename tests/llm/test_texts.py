@@ -30,12 +30,14 @@ def ranks_path():
 
 def test_encoding_equals_the_tokenizer(ranks_path):
     reference = Tokenizer.from_file(os.path.join(os.path.dirname(ranks_path), "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     encode = vocabulary.Encoder(vocabulary.read_ranks(ranks_path))
     rng = random.Random(5)
-    texts = ["".join(rng.choice("ab'sDl \n\t\x85\xa0é½01.,#中<|endoftext|>") for _ in range(rng.randrange(50))) for _ in range(2000)]
+    parts = [*"ab'sDl \n\t\x85\xa0é½01.,#中<|endoftext|>", "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(50))) for _ in range(2000)]
     for text in [*texts, "", " ", "  x ", "tail "]:
-        assert encode.encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+        ids = encode.encode(text)
+        assert ids.tolist() == reference.encode(text, add_special_tokens=False).ids
+        assert encode.widths[ids].sum() == len(text.encode())
 
 
 def test_packing_loses_nothing_and_leaves_no_gaps(spark, odd_docs, ranks_path):
