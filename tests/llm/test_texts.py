@@ -89,6 +89,18 @@ def test_pages_read_as_shown():
     assert html_text.visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<html><head><title>T</title><h1>Hi</h1><p>Text.", "Hi\n\nText."),
+        ("<html><head>\n<meta charset=utf-8><style>p {}</style>\nBare <b>text</b>", "Bare text"),
+        ("<head><noscript><img src=x></noscript><title>T</title></head><body>Text", "Text"),
+    ],
+)
+def test_content_ends_an_open_head(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_personal_data_equals_the_plain_patterns():
     rng = random.Random(3)
     for _ in range(20000):

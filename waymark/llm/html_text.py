@@ -30,6 +30,8 @@ _WHITE = re.compile(r"[ \t\n\r\f]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 _UNSEEN = frozenset("head script style template noscript title datalist iframe noembed noframes object audio video canvas svg math".split())
+#: Whatever else starts inside an open head ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 _APART = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure form fieldset article section hr".split())
 _BLOCKS = _APART | frozenset(
     "html body address aside center dd details dialog dir div dt figcaption footer header hgroup legend li main "
@@ -110,7 +112,14 @@ class _Page:
     def __init__(self) -> None:
         self.open = [_Element("#page", None, False)]
 
+    def end_head(self) -> None:
+        """Authors may leave out </head> and <body>; the first content ends the head."""
+        if self.open[-1].tag == "head":
+            self.close(len(self.open) - 1)
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag in _IMPLIED_ENDS:
             self.end_implied(*_IMPLIED_ENDS[tag])
         if tag in _ENDS_PARAGRAPH:
@@ -203,6 +212,8 @@ def visible_text(page: str | None) -> str:
 
 
 def _write(page: _Page, text: str) -> None:
+    if page.open[-1].tag == "head" and html.unescape(text).strip(" \t\n\r\f"):
+        page.end_head()
     element = page.open[-1]
     if text and not element.unseen:
         element.block.inline.append(html.unescape(text) if "&" in text else text)
