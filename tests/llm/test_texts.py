@@ -101,6 +101,20 @@ def test_content_ends_an_open_head(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<a title="a hidden gem">one</a> <b class="hidden md:block">two</b> <i data-x="display:none">three</i>', "one two three"),
+        ("a<b hidden>no</b><b HIDDEN=''>no</b><b style='color:red; display : none'>no</b><b style=visibility:hidden>no</b>z", "az"),
+        ('<p>a <svg width="5"/> b <svg><title/><path d="M0"/><text>Jan</text><text>Feb</text><desc>no</desc></svg> c', "a b Jan Feb c"),
+        ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>", "x=1"),
+        ("<div/>still <a href=x/>shown", "still shown"),
+    ],
+)
+def test_only_what_browsers_hide_is_left_out(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_personal_data_equals_the_plain_patterns():
     rng = random.Random(3)
     for _ in range(20000):

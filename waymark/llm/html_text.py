@@ -23,13 +23,19 @@ _MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
     re.S,
 )
-_HIDING = re.compile(r"""(?:^|[\s"'])hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+_MAY_HIDE = re.compile("hidden|none", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 _START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.I)
 _WHITE = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-_UNSEEN = frozenset("head script style template noscript title datalist iframe noembed noframes object audio video canvas svg math".split())
+_UNSEEN = frozenset("head script style template noscript title datalist iframe noembed noframes object audio video canvas".split())
+#: Drawings and formulas: here a tag can close itself, and these elements are not shown.
+_FOREIGN = frozenset(["svg", "math"])
+_HOLDS_HTML = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+_UNSEEN_FOREIGN = frozenset("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
 #: Whatever else starts inside an open head ends it.
 _IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 _APART = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure form fieldset article section hr".split())
@@ -63,11 +69,12 @@ _WIDEST_PADDING = 40
 class _Element:
     """An open element; blocks gather their own lines, others write into the block around them."""
 
-    __slots__ = ("apart", "block", "count", "inline", "lines", "pre", "rows", "tag", "unseen")
+    __slots__ = ("apart", "block", "count", "foreign", "inline", "lines", "pre", "rows", "tag", "unseen")
 
-    def __init__(self, tag: str, around: _Element | None, unseen: bool):
+    def __init__(self, tag: str, around: _Element | None, unseen: bool, foreign: bool = False):
         self.tag = tag
         self.unseen = unseen
+        self.foreign = foreign
         self.pre = tag == "pre" or bool(around and around.pre)
         self.block = self if around is None or tag in _BLOCKS else around.block
         if self.block is self:
@@ -108,6 +115,23 @@ def _table(rows: list[list[str]]) -> list[str]:
     return [" | ".join(cell.ljust(w) for cell, w in zip(row, widths, strict=False)).rstrip() for row in rows]
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Names and values; of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def _hides(source: str, foreign: bool) -> bool:
+    if not _MAY_HIDE.search(source):
+        return False
+    found = _attributes(source)
+    if foreign and (found.get("display") == "none" or found.get("visibility") == "hidden"):
+        return True
+    return "hidden" in found or _HIDING_STYLE.search(found.get("style", "")) is not None
+
+
 class _Page:
     def __init__(self) -> None:
         self.open = [_Element("#page", None, False)]
@@ -117,7 +141,8 @@ class _Page:
         if self.open[-1].tag == "head":
             self.close(len(self.open) - 1)
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str) -> bool:
+        """Take a start tag; tells whether its element can have content."""
         if tag not in _IN_HEAD:
             self.end_head()
         if tag in _IMPLIED_ENDS:
@@ -127,13 +152,19 @@ class _Page:
         around = self.open[-1]
         if tag == "br" and not around.unseen:
             around.block.end_line(forced=True)
+        foreign = tag in _FOREIGN or (around.foreign and around.tag not in _HOLDS_HTML)
+        if foreign and attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/"):
+            return False
         if tag in _VOID or len(self.open) > _DEEPEST:
-            return
-        unseen = around.unseen or tag in _UNSEEN or bool(attributes and _HIDING.search(attributes))
-        element = _Element(tag, around, unseen)
+            return True
+        unseen = around.unseen or tag in _UNSEEN or (foreign and tag in _UNSEEN_FOREIGN) or _hides(attributes, foreign)
+        element = _Element(tag, around, unseen, foreign)
+        if foreign and not unseen and (tag == "text" or (tag == "tspan" and not {"x", "y", "dy"}.isdisjoint(_attributes(attributes)))):
+            element.block.inline.append(" ")  # labels have places of their own in a drawing
         if tag == "ol" and (first := _START.search(attributes)):
             element.count = int(first[1]) - 1
         self.open.append(element)
+        return True
 
     def end_implied(self, tags: set[str], stop: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -196,8 +227,7 @@ def visible_text(page: str | None) -> str:
         if found["end"]:
             built.end(tag)
             continue
-        built.start(tag, found["attributes"])
-        if tag in _RAW:
+        if built.start(tag, found["attributes"]) and tag in _RAW:
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             _write(built, page[at : close.start() if close else len(page)])
             at = close.end() if close else len(page)
