@@ -133,6 +133,10 @@ def test_personal_data_equals_the_plain_patterns():
         ("call plus one four six four five five five nine eight eight seven ok", "call [PHONE] ok"),
         ("look at the dot on it, meet me at example.com", "look at the dot on it, meet me at example.com"),
         ("4111 1111 1111 1111 and 10.0.0.255", "[CARD] and [IP]"),
+        ("from 10[.]0[.]0[.]1, 192 dot 168 dot 0 dot 1 and 10.1(dot)2.3 on", "from [IP], [IP] and [IP] on"),
+        ("300[.]1[.]1[.]1 or 1 dot 2 dot 3", "300[.]1[.]1[.]1 or 1 dot 2 dot 3"),
+        ("anna at firma dot pl, jo at mail dot example dot dev", "[EMAIL], [EMAIL]"),
+        ("look at the dot in the middle", "look at the dot in the middle"),
         (None, None),
     ],
 )

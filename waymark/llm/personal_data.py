@@ -91,13 +91,33 @@ _WORD = re.compile(r"[a-z]+", re.I)
 #: White space around the signs is short, which also bounds the search on long runs of it.
 _AT = r"\s{0,3}(?:[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>])\s{0,3}"
 _DOT = r"\s{0,3}(?:[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>])\s{0,3}"
-#: Without brackets, "at" and "dot" are common words: both must be there, before a well-known ending.
-_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|it|nl|ch|at"
+#: Without brackets, "at" and "dot" are common words: both must be there, before the ending of a country or a
+#: well-known one, and not as in "look at the dot in the middle".
+_ENDINGS = "|".join(
+    """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg
+    ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi
+    gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw
+    ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng
+    ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn
+    so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws
+    ye yt za zm zw com org net edu gov mil int info biz name pro mobi aero asia cat coop jobs museum post tel travel arpa
+    academy agency app art bank bar berlin bio blog cafe care center church city click cloud club codes community company
+    consulting cool dental design dev digital earth email energy events expert family farm finance fitness foundation fun
+    fund gallery games global gmbh group guide guru hamburg health help host hotel house inc institute international
+    istanbul kitchen koeln law legal life link live llc london ltd media moscow network news ngo nyc one ong online page
+    paris party photo photography photos press pub realty restaurant rocks school science services shop site social
+    software solutions space store studio support swiss systems team tech technology tips today tokyo tools top tours
+    training university vegas ventures video vip wales wang website wien wiki wine work works world wtf xyz yoga zone
+    """.split()
+)
+_NO_HOST = r"(?!(?:the|a|an|this|that|each|every|any|no|one|another|my|your|his|her|its|our|their)\s)"
 _NAME = r"[A-Za-z0-9-]+"
 _DISGUISED = re.compile(
     rf"(?P<a>{_AT})(?P<host>{_NAME}(?:(?:\.|{_DOT}|\s{{1,3}}dot\s{{1,3}}){_NAME})+)"
     rf"|@(?P<host2>{_NAME}(?:\.{_NAME})*(?:{_DOT}|\s{{1,3}}dot\s{{1,3}}){_NAME}(?:(?:\.|{_DOT}|\s{{1,3}}dot\s{{1,3}}){_NAME})*)"
-    rf"|(?P<b>\s{{1,3}}at\s{{1,3}})(?P<host3>{_NAME}(?:(?:\.|{_DOT}|\s{{1,3}}dot\s{{1,3}}){_NAME})*(?:{_DOT}|\s{{1,3}}dot\s{{1,3}})(?:{_ENDINGS})\b)",
+    rf"|(?P<b>\s{{1,3}}at\s{{1,3}}){_NO_HOST}(?P<host3>{_NAME}(?:(?:\.|{_DOT}|\s{{1,3}}dot\s{{1,3}}){_NAME})*(?:{_DOT}|\s{{1,3}}dot\s{{1,3}})(?:{_ENDINGS})\b)"
+    rf"|(?P<ip>(?<![0-9])[0-9]++(?:(?:\.|{_DOT}|\s{{1,3}}dot\s{{1,3}})[0-9]++){{3}})",
     re.I,
 )
 _ANY_DOT = re.compile(rf"{_DOT}|\s{{1,3}}dot\s{{1,3}}", re.I)
@@ -163,11 +183,11 @@ def _spell_out(text: str) -> _Rewritten:
 
 
 def _undisguise(text: str) -> _Rewritten:
-    """Written-out @ and dots in what can be an e-mail address become the characters."""
+    """Written-out @ and dots in what can be an e-mail or IP address become the characters."""
     out = _Rewritten(text)
     for m in _DISGUISED.finditer(text):
         sign = "a" if m["a"] else "b" if m["b"] else None
-        host = "host" if m["a"] else "host3" if m["b"] else "host2"
+        host = "host" if m["a"] else "host3" if m["b"] else "ip" if m["ip"] else "host2"
         if sign:
             out.replace(m.start(sign), m.end(sign), "@")
         for dot in _ANY_DOT.finditer(text, m.start(host), m.end(host)):
