@@ -72,6 +72,22 @@ def test_repeated_bytes_equal_brute_force(docs, limits):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found if r.doc_id is not None} == expected
 
 
+def test_a_passage_in_many_texts_is_not_gathered_in_one_task(spark, monkeypatch):
+    """Made-up texts that share one passage between words of their own."""
+    passage = " ".join(f"shared{i}" for i in range(20))
+    docs = spark.createDataFrame([(i, f"{i * 7919:012d} {passage} {i * 104729:012d}") for i in range(60)], "doc_id long, text string")
+    sort = repeated_passages._repeats
+
+    def small(table):
+        if table.num_rows > 20:
+            raise MemoryError(f"{table.num_rows} pieces in one task")
+        return sort(table)
+
+    monkeypatch.setattr(repeated_passages, "_repeats", small)
+    found = repeated_passages.remove_repeated_passages(docs, crowded=5, runs_per_bucket=10).collect()
+    assert all((r.n_removed >= len(passage)) == (r.doc_id > 0) for r in found)
+
+
 def test_pipeline_stages_keep_their_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -13,6 +13,11 @@ out by content:
 3. what remains under one name is sorted as suffixes. In suffix order, with
    equal strings by position, a suffix whose predecessor agrees on ``LENGTH``
    bytes has an earlier match: its longest previous factor is long enough.
+
+A passage that stands in many texts, each time between other words, leaves many
+different runs under one name. Their windows are not sorted together: each is
+named by a digest of its bytes, and the first place of every digest is found by
+an aggregation, which holds one place a digest however often it occurs.
 """
 
 from __future__ import annotations
@@ -102,19 +107,18 @@ def _runs(texts: list[str | None]) -> dict[str, list]:
 
 
 def _cut_out(texts: list[str | None], runs: list[list[dict]]) -> list[list[dict]]:
-    """The bytes of the wanted runs; of crowded names, one row per window, dealt out by its content."""
+    """The bytes of the wanted runs; of crowded names, one row per window with a digest of its bytes."""
     out = []
     for text, wanted in zip(texts, runs, strict=True):
         data, found = (text or "").encode("utf-8", "surrogatepass"), []
         for r in wanted:
             start, n = r["start"], r["n"]
             if not r["crowded"]:
-                found.append({"deal": r["name"], "start": start, "content": data[start : start + n + LENGTH - 1]})
+                found.append({"deal": r["name"], "start": start, "content": data[start : start + n + LENGTH - 1], "window": None})
                 continue
             for s in range(start, start + n):
-                window = data[s : s + LENGTH]
-                deal = int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little", signed=True)
-                found.append({"deal": deal, "start": s, "content": window})
+                digest = hashlib.blake2b(data[s : s + LENGTH], digest_size=16).digest()
+                found.append({"deal": None, "start": s, "content": None, "window": digest})
         out.append(found)
     return out
 
@@ -153,6 +157,15 @@ def _repeats(table: pa.Table) -> pa.Table:
     )
 
 
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """All but the first place of every ``window``, as runs of one."""
+    place = F.struct(*_KEY, "start")
+    several = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    # Written before the join, so that Spark can split the places of a frequent window among tasks.
+    first = saved(several.select("window", "first"), "first-windows")
+    return windows.join(first, "window").where(place > F.col("first")).select(*_KEY, "start", F.lit(1).alias("n"))
+
+
 def repeated_windows(texts: DataFrame, crowded: int = CROWDED, runs_per_bucket: int = RUNS_PER_BUCKET) -> DataFrame:
     """Windows that start at an earlier place too, as runs (``doc_id``, ``version``, ``start``, ``n``)."""
     key = list(_KEY)
@@ -171,9 +184,14 @@ def repeated_windows(texts: DataFrame, crowded: int = CROWDED, runs_per_bucket:
         "first-runs",
     )
     wanted = open_runs.groupBy(*key).agg(F.collect_list(F.struct("start", "n", "name", "crowded")).alias("wanted"))
-    cut = _with_runs(texts.join(wanted, key), "wanted", _cut_out, "pieces array<struct<deal:long,start:long,content:binary>>")
-    buckets = 1 + open_runs.count() // runs_per_bucket
-    dealt = cut.select(*key, F.inline("pieces")).withColumn("bucket", F.pmod(F.xxhash64("deal"), F.lit(buckets)))
+    cut = _with_runs(texts.join(wanted, key), "wanted", _cut_out, "pieces array<struct<deal:long,start:long,content:binary,window:binary>>")
+    pieces = cut.select(*key, F.inline("pieces"))
+    n_runs, n_crowded = open_runs.agg(F.count(F.lit(1)), F.count_if("crowded")).first()
+    if n_crowded:
+        pieces = saved(pieces, "pieces")  # read several times
+        later = later.union(_later_windows(pieces.where(F.col("window").isNotNull()).select(*key, "start", "window")))
+    buckets = 1 + (n_runs - n_crowded) // runs_per_bucket
+    dealt = pieces.where(F.col("window").isNull()).drop("window").withColumn("bucket", F.pmod(F.xxhash64("deal"), F.lit(buckets)))
     found = dealt.groupBy("bucket").applyInArrow(
         _repeats, "doc_id long, version int, start long, n int"
     )
