@@ -74,6 +74,23 @@ def test_display_fields(spark):
     assert one(spark, c.display_coordinate, -9.0, "v double") == "-9.0000000"
     assert one(spark, c.display_coordinate, 0.0, "v double") == "n/a"
     assert one(spark, c.display_coordinate, 5.123456789, "v double") == "5.1234568"
+
+
+@pytest.mark.parametrize(
+    ("value", "text"),
+    [
+        (-1234.5, "-1234.5000000"),
+        (4503599627370495.5, "4503599627370495.5000000"),
+        (-2.0**80, "-1208925819614629200000000.0000000"),
+        (1e31, "1" + "0" * 31 + ".0000000"),
+        (1.7976931348623157e308, "17976931348623157" + "0" * 292 + ".0000000"),
+        (5e-324, "0.0000000"),
+        (float("inf"), "Infinity"),
+        (float("-inf"), "-Infinity"),
+    ],
+)
+def test_coordinates_of_any_size_are_printed(spark, value, text):
+    assert one(spark, c.display_coordinate, value, "v double") == text
     assert one(spark, c.display_name, "") == "n/a"
     assert one(spark, c.display_name, "   ") == "   "
     assert one(spark, c.display_name, "x" * 40) == "x" * 30
@@ -88,7 +105,7 @@ def test_name_key(spark):
 
 def test_split_csv():
     text = 'Title,Note,URL,Comment\n"A, ""quoted""\nname",n,https://x/0x1:0xa,\n\n ,,,\n'
-    assert split_csv(text) == [(0, 'A, "quoted"\nname', "https://x/0x1:0xa", False), (1, " ", "", False)]
+    assert split_csv(text) == [(0, 'A, "quoted"\nname', "https://x/0x1:0xa"), (1, " ", "")]
     assert split_csv("Title,Note\nx,y\n") is None
     assert split_csv('Title,URL\n"open,x\n') is None
 

@@ -121,8 +121,22 @@ def place_url(cid: str | Column = "cid") -> Column:
 
 
 def decimal_text(c: str | Column) -> Column:
-    """A double as fixed 7-decimal text rounded half up, e.g. ``-9.0000000``."""
-    return col(c).cast(T.DecimalType(38, 7)).cast("string")
+    """A double as plain decimal text with 7 decimals, rounded half up, e.g. ``-9.0000000``; infinities by name.
+
+    A double of 1e20 or more is whole. Its own digits are filled up with zeros, as no decimal type could hold them all.
+    """
+    value = col(c)
+    digits = F.abs(value).cast("string")  # such as 1.25E31
+    mantissa = F.split_part(digits, F.lit("E"), F.lit(1))
+    decimals = F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
+    exponent = F.split_part(digits, F.lit("E"), F.lit(2)).try_cast("int")
+    whole = F.concat(F.replace(mantissa, F.lit("."), F.lit("")), F.repeat(F.lit("0"), exponent - decimals))
+    huge = F.concat(F.when(value < 0, F.lit("-")).otherwise(F.lit("")), whole, F.lit(".0000000"))
+    return (
+        F.when(F.abs(value) == F.lit(float("inf")), value.cast("string"))
+        .when(F.abs(value) >= F.lit(1e20), huge)
+        .otherwise(F.when(F.abs(value) < F.lit(1e20), value).cast(T.DecimalType(38, 7)).cast("string"))
+    )
 
 
 def search_url(lat: str | Column = "latitude", lon: str | Column = "longitude") -> Column:
