@@ -18,7 +18,7 @@ from waymark.functions import columns
 from waymark.plans import publish
 from waymark.plans.storage import AppendTable, VersionedTable
 from waymark.session import checkpoint_dir, work_dir
-from waymark.operators import golden, reports, staging, survivorship
+from waymark.operators import golden, nearest, reports, staging, survivorship
 from waymark.sources import archives, members, places
 
 DEFAULT_AS_OF_MS = 1704067200000  # 2024-01-01T00:00:00Z
@@ -196,6 +196,11 @@ def valid_places_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return reports.valid_places_by_name(tables.published_places(spark, folder))
 
 
+def nearest_favourite(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest favourite of every published wishlist place."""
+    return nearest.nearest_favourite(tables.published_places(spark, folder))
+
+
 def export_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The published rows of the exported lists in export shape."""
     return reports.export_projection(tables.published_places(spark, folder))
