@@ -100,7 +100,7 @@ def test_member_scan_picks_first_matching_entry_and_strips_bom(files):
 
 
 def test_quarantine_reasons(spark, files):
-    status = places.file_status(members.scan_members(files))
+    status = places.file_status(places.read_records(files))
     empty = spark.createDataFrame([], schemas.ARCHIVES)
     got = {r.path: r.reason for r in places.quarantine(status, empty).collect()}
     assert got == {
@@ -125,7 +125,7 @@ def real_member_archive_rows(spark, files):
     data = archive([(JSON_MEMBER, geojson(feats, bom=True)), (FAV_MEMBER, FAV_CSV.encode()), (WANT_MEMBER, WANT_CSV.encode())])
     df = spark.createDataFrame([("/in/takeout-20250326T000000Z.zip", dt.datetime(2025, 1, 1), len(data), data)],
                                schemas.TAKEOUT_FILES)
-    return members.scan_members(df)
+    return places.read_records(df)
 
 
 def test_json_and_csv_rows(spark, files):
@@ -232,7 +232,7 @@ def test_end_to_end_load_equals_the_jobs_composed(spark, sf0001):
 
     loaded = sorted(tuple(r) for r in takeout_elt_job(spark, sf0001).collect())
 
-    mem = jobs.archive_members(spark, sf0001)
+    mem = jobs.archive_records(spark, sf0001)
     registry = tables.archive_registry(spark, sf0001)
     status = places.file_status(mem)
     loadable = places.loadable_files(status, registry)

@@ -105,7 +105,7 @@ def test_name_key(spark):
 
 def test_split_csv():
     text = 'Title,Note,URL,Comment\n"A, ""quoted""\nname",n,https://x/0x1:0xa,\n\n ,,,\n'
-    assert split_csv(text) == [(0, 'A, "quoted"\nname', "https://x/0x1:0xa"), (1, " ", "")]
+    assert split_csv(text) == [{"title": 'A, "quoted"\nname', "url": "https://x/0x1:0xa"}, {"title": " ", "url": ""}]
     assert split_csv("Title,Note\nx,y\n") is None
     assert split_csv('Title,URL\n"open,x\n') is None
 

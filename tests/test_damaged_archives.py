@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waymark import schemas
-from waymark.sources import members, places
+from waymark.sources import places
 
 SAVED, FAVOURITE, WISHLIST = schemas.REQUESTED_MEMBERS
 FEATURE = {
@@ -62,7 +62,7 @@ CASES = {
 @pytest.fixture(scope="module")
 def scanned(spark):
     rows = [(f"{name}/takeout-20240101T000000Z.zip", bytearray(content)) for name, (content, _) in CASES.items()]
-    return members.scan_members(spark.createDataFrame(rows, "path string, content binary")).checkpoint(eager=True)
+    return places.read_records(spark.createDataFrame(rows, "path string, content binary"))
 
 
 def test_each_damage_has_its_reason_and_stops_no_other_archive(scanned):

@@ -46,10 +46,9 @@ def golden_after_upsert(spark: SparkSession, folder: str, staged: DataFrame | No
     return golden.upsert(tables.published_places(spark, folder), candidates(spark, folder, staged), on_invalid="skip")
 
 
-def archive_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Member texts of every archive file, read once and checkpointed so later steps never re-read bytes."""
-    checkpoint_dir(spark)
-    return members.scan_members(tables.takeout_files(spark, folder)).checkpoint(eager=True)
+def archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every archive file, read once, so that later steps never touch the bytes again."""
+    return places.read_records(tables.takeout_files(spark, folder))
 
 
 # ---------------------------------------------------------------- staging
@@ -400,42 +399,42 @@ def zip_member_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_cid_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every GeoJSON feature with its URL and whether it carries a place key."""
-    feats = places.json_features(archive_members(spark, folder))
+    feats = places.json_features(archive_records(spark, folder))
     return feats.select("path", "ordinal", "url", "valid")
 
 
 def cid_from_url(spark: SparkSession, folder: str) -> DataFrame:
     """The place key of every valid GeoJSON feature."""
-    feats = places.json_features(archive_members(spark, folder)).where("valid")
-    return feats.select("path", "ordinal", "url", columns.cid_from_url("url").alias("cid"))
+    feats = places.json_features(archive_records(spark, folder)).where("valid")
+    return feats.select("path", "ordinal", "url", "cid")
 
 
 def filter_hex_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV record with its URL and whether it ends in a hex place id pair."""
-    rows = places.csv_rows(archive_members(spark, folder)).where(F.col("parse_ok") & F.col("ordinal").isNotNull())
+    rows = places.csv_rows(archive_records(spark, folder))
     return rows.select("path", "member", "ordinal", "url", "valid")
 
 
 def cid_from_hex(spark: SparkSession, folder: str) -> DataFrame:
     """The decimal place key of every valid CSV record."""
-    rows = places.csv_rows(archive_members(spark, folder)).where("valid")
-    return rows.select("path", "member", "ordinal", "url", columns.cid_from_hex("url").alias("cid"))
+    rows = places.csv_rows(archive_records(spark, folder)).where("valid")
+    return rows.select("path", "member", "ordinal", "url", "cid")
 
 
 def source_validity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Total and valid records per inbox file and requested member."""
-    return places.member_counts(archive_members(spark, folder))
+    return places.member_counts(archive_records(spark, folder))
 
 
-def _loadable(spark: SparkSession, folder: str, mem: DataFrame) -> DataFrame:
+def _loadable(spark: SparkSession, folder: str, records: DataFrame) -> DataFrame:
     """Inbox files whose archives can be loaded."""
-    return places.loadable_files(places.file_status(mem), tables.archive_registry(spark, folder))
+    return places.loadable_files(places.file_status(records), tables.archive_registry(spark, folder))
 
 
 def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the files that cannot be loaded, with their first reason, to a side table and return it."""
-    mem = archive_members(spark, folder)
-    failed = places.quarantine(places.file_status(mem), tables.archive_registry(spark, folder))
+    records = archive_records(spark, folder)
+    failed = places.quarantine(places.file_status(records), tables.archive_registry(spark, folder))
     side = AppendTable(spark, f"{work_dir(spark, 'quarantine')}/quarantine", failed.schema)
     publish.append_new(side, failed, ["path"])
     return side.read()
@@ -443,31 +442,31 @@ def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def geojson_places_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Observations from the GeoJSON member of every loadable archive."""
-    mem = archive_members(spark, folder)
-    rows = places.geojson_places(mem).join(_loadable(spark, folder, mem).select("path"), "path", "left_semi")
+    records = archive_records(spark, folder)
+    rows = places.geojson_places(records).join(_loadable(spark, folder, records).select("path"), "path", "left_semi")
     return rows.select("path", "ordinal", "cid", "type", "name", "latitude", "longitude")
 
 
 def csv_places_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Observations from the two CSV members of every loadable archive."""
-    mem = archive_members(spark, folder)
-    rows = places.csv_places(mem).join(_loadable(spark, folder, mem).select("path"), "path", "left_semi")
+    records = archive_records(spark, folder)
+    rows = places.csv_places(records).join(_loadable(spark, folder, records).select("path"), "path", "left_semi")
     return rows.select("path", "member", "ordinal", "cid", "type", "name", "latitude", "longitude")
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All observations of every loadable archive, in requested-member order."""
-    mem = archive_members(spark, folder)
-    rows = places.union_sources(mem, _loadable(spark, folder, mem))
+    records = archive_records(spark, folder)
+    rows = places.union_sources(records, _loadable(spark, folder, records))
     return rows.select("path", "member", "member_pos", "ordinal", "cid", "type", "name", "latitude", "longitude")
 
 
 def attach_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Observations stamped with the registered archive of their file's bytes."""
-    mem = archive_members(spark, folder)
+    records = archive_records(spark, folder)
     registry = tables.archive_registry(spark, folder)
-    rows = places.union_sources(mem, _loadable(spark, folder, mem))
-    fps = mem.select("path", "hash").distinct()
+    rows = places.union_sources(records, _loadable(spark, folder, records))
+    fps = records.select("path", "hash").distinct()
     registered = archives.register(fps, registry)
     return places.attach_archive(rows, registered).select(
         "path", "member", "ordinal", F.col("hash").alias("archive_hash"), "archive_id", "created_at"

@@ -3,10 +3,10 @@
 A ZIP archive cannot be split, so each archive is read whole by one Python
 task through ``mapInArrow``. One pass over the bytes yields the SHA-256 and
 the text of every requested member; the bytes are dropped right there, so
-nothing larger than member text ever reaches a shuffle. CSV text is split
-into records by a second ``mapInArrow`` (quoted fields may hold line breaks,
-which Spark's CSV expressions cannot follow inside a column). Everything
-after that -- validation, key parsing, joins -- is JVM-side.
+nothing larger than member text ever reaches a shuffle. The same pass splits
+CSV text into records (quoted fields may hold line breaks, which Spark's CSV
+expressions cannot follow inside a column). Everything after that --
+validation, key parsing, joins -- is JVM-side.
 """
 
 from __future__ import annotations
@@ -31,14 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_SCHEMA = (
     "path string, hash string, zip_ok boolean, member string, member_pos int, entry string, text string,"
-    " json_ok boolean"
+    " json_ok boolean, rows array<struct<title: string, url: string>>"
 )
 ENTRY_SCHEMA = "path string, zip_ok boolean, entry_pos int, entry string, size long"
-RECORD_SCHEMA = (
-    "path string, hash string, member string, member_pos int, parse_ok boolean, ordinal long, title string,"
-    " url string"
-)
-
 _BOM = "\ufeff"
 _FLUSH_BYTES = 8 << 20
 
@@ -85,9 +80,9 @@ def first_matching_entries(names: Sequence[str], requested: Sequence[str]) -> li
     return found
 
 
-def _member_rows(requested: tuple[str, ...]):
+def _member_rows(requested: tuple[str, ...], split: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols: dict[str, list] = {k: [] for k in ("path", "hash", "zip_ok", "member", "member_pos", "entry", "text", "json_ok")}
+        cols: dict[str, list] = {k: [] for k in MEMBER_ARROW.names}
         held = 0
         for batch in batches:
             paths = batch.column("path").to_pylist()
@@ -103,15 +98,17 @@ def _member_rows(requested: tuple[str, ...]):
                     if idx is not None:
                         entry = infos[idx].filename
                         text = _read_entry(archive, infos[idx])
+                    held += len(text or "")
+                    rows = split_csv(text) if split and text is not None and want.endswith(".csv") else None
+                    cols["rows"].append(rows)
                     cols["path"].append(path)
                     cols["hash"].append(digest)
                     cols["zip_ok"].append(archive is not None)
                     cols["member"].append(want)
                     cols["member_pos"].append(pos)
                     cols["entry"].append(entry)
-                    cols["text"].append(text)
+                    cols["text"].append(text if rows is None else None)
                     cols["json_ok"].append(is_json(text) if text is not None and want.endswith(".json") else None)
-                    held += len(text or "")
                 if held >= _FLUSH_BYTES:
                     yield _batch(cols, MEMBER_ARROW)
                     cols = {k: [] for k in cols}
@@ -131,23 +128,12 @@ MEMBER_ARROW = pa.schema(
         ("entry", pa.string()),
         ("text", pa.string()),
         ("json_ok", pa.bool_()),
+        ("rows", pa.list_(pa.struct([("title", pa.string()), ("url", pa.string())]))),
     ]
 )
 ENTRY_ARROW = pa.schema(
     [("path", pa.string()), ("zip_ok", pa.bool_()), ("entry_pos", pa.int32()), ("entry", pa.string()), ("size", pa.int64())]
 )
-RECORD_ARROW = pa.schema(
-    [
-        ("path", pa.string()),
-        ("hash", pa.string()),
-        ("member", pa.string()),
-        ("member_pos", pa.int32()),
-        ("parse_ok", pa.bool_()),
-        ("ordinal", pa.int64()),
-        ("title", pa.string()),
-        ("url", pa.string()),
-    ]
-)
 
 
 def _batch(cols: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
@@ -155,18 +141,21 @@ def _batch(cols: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def scan_members(files: DataFrame, requested: Sequence[str] = schemas.REQUESTED_MEMBERS) -> DataFrame:
+def scan_members(
+    files: DataFrame, requested: Sequence[str] = schemas.REQUESTED_MEMBERS, split: bool = False
+) -> DataFrame:
     """One row per archive file and requested member: its hash, the matching entry and its text.
 
     ``zip_ok`` is false when the bytes are not a readable ZIP; ``entry`` and
     ``text`` are NULL when no entry name ends with the requested name; an entry
     without text could not be read. ``json_ok`` tells of JSON members whether
-    the text is one complete document. Each
+    the text is one complete document. With ``split``, a CSV member that parses
+    has its records in ``rows`` instead of a text. Each
     input record is a whole archive, so sessions running this should keep
     ``spark.sql.execution.arrow.maxRecordsPerBatch`` small (see
     :data:`waymark.session.ARCHIVES_PER_ARROW_BATCH`).
     """
-    scan = _member_rows(tuple(requested))
+    scan = _member_rows(tuple(requested), split)
     return files.select("path", "content").mapInArrow(scan, MEMBER_SCHEMA)
 
 
@@ -193,7 +182,7 @@ def scan_entries(files: DataFrame) -> DataFrame:
 
 
 def split_csv(text: str, url_column: str = "URL", title_column: str = "Title"):
-    """Records of a headered CSV text as (ordinal, title, url).
+    """Records of a headered CSV text as ``title`` and ``url``, in order.
 
     Returns None when the text cannot be parsed or its header has no URL
     column. Fields bind by header name; a missing field reads as ''. Blank
@@ -210,46 +199,10 @@ def split_csv(text: str, url_column: str = "URL", title_column: str = "Title"):
     url_at = header.index(url_column)
     title_at = header.index(title_column) if title_column in header else None
     out = []
-    ordinal = 0
     for fields in rows[1:]:
         if not fields:
             continue
         title = fields[title_at] if title_at is not None and title_at < len(fields) else ""
         url = fields[url_at] if url_at < len(fields) else ""
-        out.append((ordinal, title, url))
-        ordinal += 1
+        out.append({"title": title, "url": url})
     return out
-
-
-def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols: dict[str, list] = {k: [] for k in RECORD_ARROW.names}
-        for path, digest, member, pos, text in zip(
-            batch.column("path").to_pylist(),
-            batch.column("hash").to_pylist(),
-            batch.column("member").to_pylist(),
-            batch.column("member_pos").to_pylist(),
-            batch.column("text").to_pylist(),
-        ):
-            parsed = split_csv(text) if text is not None else None
-            if parsed is None:
-                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, False, None, None, None)):
-                    cols[k].append(v)
-                continue
-            if not parsed:
-                # A readable member without records still gets one row, so it counts as 0 records.
-                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, None, None, None)):
-                    cols[k].append(v)
-            for ordinal, title, url in parsed:
-                for k, v in zip(RECORD_ARROW.names, (path, digest, member, pos, True, ordinal, title, url)):
-                    cols[k].append(v)
-        yield _batch(cols, RECORD_ARROW)
-
-
-def csv_records(member_texts: DataFrame) -> DataFrame:
-    """One row per record of each CSV member text.
-
-    A member that cannot be read gives one row with ``parse_ok = false``; a
-    readable member without records gives one row with a NULL ordinal.
-    """
-    return member_texts.select("path", "hash", "member", "member_pos", "text").mapInArrow(_record_rows, RECORD_SCHEMA)

@@ -1,16 +1,16 @@
 """Place observations from archive members, and the checks that gate them.
 
-Everything here starts from the member table of
-:func:`waymark.sources.members.scan_members` -- one row per archive file and
-requested member, with the archive's hash and the member's text. GeoJSON is
-parsed JVM-side with ``from_json`` against a fixed schema; CSV records come
-from :func:`waymark.sources.members.csv_records`. A file that fails any check
-contributes no observation at all.
+Everything here starts from the records table of :func:`read_records`: every
+record of every requested member of every archive file, read and parsed once.
+Checks, counts, observations and the records that extraction refuses are all
+taken from it. A file that fails any check contributes no observation at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark import schemas
@@ -22,7 +22,8 @@ from waymark.functions.columns import (
     is_hex_row,
     snapshot_time,
 )
-from waymark.sources.members import csv_records
+from waymark.session import checkpoint_dir
+from waymark.sources.members import scan_members
 
 OBSERVATION_COLUMNS = (
     "path",
@@ -40,149 +41,105 @@ OBSERVATION_COLUMNS = (
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_members(members: DataFrame) -> DataFrame:
-    """Parsed GeoJSON members; ``doc_ok`` is false unless the text is one JSON document with a features array."""
-    parsed = members.where(F.col("member").endswith(".json") & F.col("text").isNotNull()).select(
-        "path",
-        "hash",
-        "member",
-        "member_pos",
-        F.from_json("text", schemas.GEOJSON_DOCUMENT, JSON_OPTIONS).alias("doc"),
-        "json_ok",
+def _json_record(feature: Column) -> Column:
+    """A GeoJSON feature as a record: latitude is coordinates[1]."""
+    url, coordinates = feature["properties"]["google_maps_url"], feature["geometry"]["coordinates"]
+    valid = is_cid_url(url)
+    return F.struct(
+        url.alias("url"),
+        feature["properties"]["location"]["name"].alias("name"),
+        F.get(coordinates, 1).try_cast("double").alias("latitude"),
+        F.get(coordinates, 0).try_cast("double").alias("longitude"),
+        valid.alias("valid"),
+        F.when(valid, cid_from_url(url)).alias("cid"),
+        (valid & coordinates.isNull()).alias("broken"),
     )
-    return parsed.withColumn("doc_ok", F.col("doc.features").isNotNull() & F.col("json_ok"))
-
-
-def json_features(members: DataFrame) -> DataFrame:
-    """One row per feature of every parsed GeoJSON member, with its 0-based ordinal and validity."""
-    docs = json_members(members).where("doc_ok")
-    feats = docs.select("path", "hash", "member", "member_pos", F.posexplode("doc.features").alias("ordinal", "f"))
-    coords = F.col("f.geometry.coordinates")
-    return feats.select(
-        "path",
-        "hash",
-        "member",
-        "member_pos",
-        F.col("ordinal").cast("long").alias("ordinal"),
-        F.col("f.properties.google_maps_url").alias("url"),
-        is_cid_url("f.properties.google_maps_url").alias("valid"),
-        F.col("f.properties.location.name").alias("name"),
-        F.get(coords, 1).try_cast("double").alias("latitude"),
-        F.get(coords, 0).try_cast("double").alias("longitude"),
-        coords.isNull().alias("no_coordinates"),
+
+
+def _csv_record(row: Column) -> Column:
+    """A CSV row as a record: the key is converted from hex, and there are no coordinates."""
+    nothing = F.lit(None).cast("double")
+    return F.struct(
+        row["url"].alias("url"),
+        row["title"].alias("name"),
+        nothing.alias("latitude"),
+        nothing.alias("longitude"),
+        is_hex_row(row["url"]).alias("valid"),
+        cid_from_hex(row["url"]).alias("cid"),
+        F.lit(False).alias("broken"),
     )
 
 
-def geojson_places(members: DataFrame) -> DataFrame:
-    """Observations from valid GeoJSON features: key from the URL, latitude is coordinates[1]."""
-    return json_features(members).where("valid").select(
-        "path",
-        "hash",
-        "member",
-        "member_pos",
-        "ordinal",
-        cid_from_url("url").alias("cid"),
-        classify_list("member").alias("type"),
-        "name",
-        "latitude",
-        "longitude",
+def read_records(files: DataFrame, requested: Sequence[str] = schemas.REQUESTED_MEMBERS) -> DataFrame:
+    """Every record of every requested member of a set of archive files, written to the checkpoint folder.
+
+    One row per record with its 0-based ``ordinal``: ``url``, ``name``,
+    position, whether it is ``valid`` and its ``cid``. A valid feature without
+    coordinates is ``broken``. A member without records has one row with a
+    NULL ordinal; ``found`` and ``parsed`` tell whether it is there and can be
+    read. The bytes are read and each member is parsed once, here.
+    """
+    checkpoint_dir(files.sparkSession)
+    is_json = F.col("member").endswith(".json")
+    document = F.when(is_json & F.col("json_ok"), F.from_json("text", schemas.GEOJSON_DOCUMENT, JSON_OPTIONS))
+    parsed = scan_members(files, requested, split=True).withColumn("features", document["features"])
+    records = F.when(is_json, F.transform("features", _json_record)).otherwise(F.transform("rows", _csv_record))
+    listed = parsed.select(
+        "path", "hash", "zip_ok", "member", "member_pos", F.col("entry").isNotNull().alias("found"), records.alias("records")
     )
+    rows = listed.select("*", F.col("records").isNotNull().alias("parsed"), F.posexplode_outer("records").alias("ordinal", "r"))
+    return rows.select(
+        "path", "hash", "zip_ok", "member", "member_pos", "found", "parsed", F.col("ordinal").cast("long").alias("ordinal"), "r.*"
+    ).checkpoint(eager=True)
 
 
-def csv_rows(members: DataFrame) -> DataFrame:
-    """Records of every CSV member (``parse_ok`` false, one row, when unreadable), with validity."""
-    texts = members.where(F.col("member").endswith(".csv") & F.col("text").isNotNull())
-    return csv_records(texts).withColumn("valid", F.col("parse_ok") & is_hex_row("url"))
+def json_features(records: DataFrame) -> DataFrame:
+    """The GeoJSON features among the records."""
+    return records.where(F.col("member").endswith(".json") & F.col("ordinal").isNotNull())
 
 
-def csv_places(members: DataFrame) -> DataFrame:
-    """Observations from valid CSV records: key converted from hex, no coordinates."""
-    return (
-        csv_rows(members)
-        .where("valid")
-        .withColumn("cid", cid_from_hex("url"))
-        .where(F.col("cid").isNotNull())
-        .select(
-            "path",
-            "hash",
-            "member",
-            "member_pos",
-            "ordinal",
-            "cid",
-            classify_list("member").alias("type"),
-            F.col("title").alias("name"),
-            F.lit(None).cast("double").alias("latitude"),
-            F.lit(None).cast("double").alias("longitude"),
-        )
-    )
+def csv_rows(records: DataFrame) -> DataFrame:
+    """The CSV rows among the records."""
+    return records.where(F.col("member").endswith(".csv") & F.col("ordinal").isNotNull())
+
+
+def observations(records: DataFrame) -> DataFrame:
+    """The valid records as observations; a key above 2^64 - 1 is none."""
+    rows = records.where(F.col("valid") & F.col("cid").isNotNull())
+    return rows.withColumn("type", classify_list("member")).select(*OBSERVATION_COLUMNS)
+
+
+def geojson_places(records: DataFrame) -> DataFrame:
+    """Observations from valid GeoJSON features."""
+    return observations(json_features(records))
+
+
+def csv_places(records: DataFrame) -> DataFrame:
+    """Observations from valid CSV records."""
+    return observations(csv_rows(records))
 
 
-def member_counts(members: DataFrame) -> DataFrame:
+def member_counts(records: DataFrame) -> DataFrame:
     """Total and valid records per file and requested member; NULL when missing or unparsable."""
-    js = json_members(members)
-    feats = json_features(members).groupBy("path", "member").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("valid").alias("v")
-    )
-    json_counts = (
-        js.join(feats, ["path", "member"], "left")
-        .select(
-            "path",
-            "member",
-            F.when(F.col("doc_ok"), F.coalesce("n", F.lit(0))).alias("total"),
-            F.when(F.col("doc_ok"), F.coalesce("v", F.lit(0))).alias("valid"),
-        )
-    )
-    csv_counts = (
-        csv_rows(members)
-        .groupBy("path", "member")
-        .agg(
-            F.min(F.col("parse_ok").cast("int")).alias("ok"),
-            F.count("ordinal").alias("n"),
-            F.count_if("valid").alias("v"),
-        )
-        .select(
-            "path",
-            "member",
-            F.when(F.col("ok") == 1, F.col("n")).alias("total"),
-            F.when(F.col("ok") == 1, F.col("v")).alias("valid"),
-        )
-    )
-    counted = json_counts.unionByName(csv_counts)
-    return (
-        members.select("path", "member")
-        .join(counted, ["path", "member"], "left")
-        .select("path", "member", F.col("total").cast("long"), F.col("valid").cast("long"))
+    counts = records.groupBy("path", "member").agg(
+        F.bool_and("parsed").alias("parsed"), F.count("ordinal").alias("total"), F.count_if("valid").alias("valid")
     )
+    return counts.select("path", "member", *[F.when(F.col("parsed"), F.col(c)).alias(c) for c in ("total", "valid")])
 
 
-def file_status(members: DataFrame) -> DataFrame:
+def file_status(records: DataFrame) -> DataFrame:
     """One row per file: hash, snapshot time and which checks its content fails."""
-    unreadable = F.col("entry").isNotNull() & F.col("text").isNull()
-    per_file = members.groupBy("path").agg(
-        F.first("hash").alias("hash"),
-        F.min(F.col("zip_ok").cast("int")).alias("zip_ok"),
-        F.count_if(F.col("entry").isNull()).alias("missing"),
-        F.count_if(unreadable & F.col("member").endswith(".json")).alias("json_unread"),
-        F.count_if(unreadable & F.col("member").endswith(".csv")).alias("csv_unread"),
-    )
-    js = json_members(members).groupBy("path").agg(F.count_if(~F.col("doc_ok")).alias("json_bad_doc"))
-    js_feat = json_features(members).groupBy("path").agg(
-        F.count_if(F.col("valid") & F.col("no_coordinates")).alias("json_bad_feature")
-    )
-    cs = csv_rows(members).groupBy("path").agg(F.count_if(~F.col("parse_ok")).alias("csv_bad"))
+    bad = F.col("found") & (~F.col("parsed") | F.coalesce("broken", F.lit(False)))
     return (
-        per_file.join(js, "path", "left")
-        .join(js_feat, "path", "left")
-        .join(cs, "path", "left")
-        .select(
-            "path",
-            "hash",
-            snapshot_time("path").alias("created_at"),
-            (F.col("zip_ok") == 1).alias("zip_ok"),
-            (F.col("missing") > 0).alias("missing_member"),
-            ((F.col("json_unread") + F.coalesce("json_bad_doc", F.lit(0)) + F.coalesce("json_bad_feature", F.lit(0))) > 0).alias("bad_json"),
-            ((F.col("csv_unread") + F.coalesce("csv_bad", F.lit(0))) > 0).alias("bad_csv"),
+        records.groupBy("path")
+        .agg(
+            F.first("hash").alias("hash"),
+            F.bool_and("zip_ok").alias("zip_ok"),
+            F.bool_or(~F.col("found")).alias("missing_member"),
+            F.bool_or(bad & F.col("member").endswith(".json")).alias("bad_json"),
+            F.bool_or(bad & F.col("member").endswith(".csv")).alias("bad_csv"),
         )
+        .select("path", "hash", snapshot_time("path").alias("created_at"), "zip_ok", "missing_member", "bad_json", "bad_csv")
     )
 
 
@@ -220,13 +177,12 @@ def loadable_files(status: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def union_sources(members: DataFrame, loadable: DataFrame) -> DataFrame:
+def union_sources(records: DataFrame, loadable: DataFrame) -> DataFrame:
     """All observations of every loadable file, in requested-member order; not deduplicated."""
-    rows = geojson_places(members).unionByName(csv_places(members))
-    return rows.join(loadable.select("path"), "path", "left_semi").select(*OBSERVATION_COLUMNS)
+    return observations(records).join(loadable.select("path"), "path", "left_semi")
 
 
-def attach_archive(observations: DataFrame, registry: DataFrame) -> DataFrame:
+def attach_archive(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Stamp observations with the registered archive of their bytes: archive_id and created_at."""
     archives = registry.select("hash", F.col("id").alias("archive_id"), "created_at")
-    return observations.join(archives, "hash")
+    return rows.join(archives, "hash")
