@@ -48,24 +48,26 @@ def test_staging_stream_takes_smaller_ordinal_from_later_batch(spark, tmp_path):
     assert [(r.name, r.latitude) for r in stream.history().collect()] == [("earlier", 2.0)]
 
 
-def test_compaction_keeps_the_latest_rows(spark, sf0001, tmp_path):
-    landing = str(tmp_path / "landing")
-    land(spark, sf0001, landing, 6)
-    stream = StagingStream(spark, str(tmp_path / "state"), multi_list=True, compact_every=2)
-    stream.start(landing, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
-    assert stream.staged.snapshots.current_version() is not None
-    batch_history = jobs.history(spark, sf0001)
-    assert canonical(stream.history()) == canonical(batch_history)
-    assert canonical(stream.multi_list_places()) == canonical(reports.multi_list_places(batch_history))
+def test_a_batch_rewrites_only_the_buckets_of_its_archives(spark, tmp_path):
+    landing, stream = str(tmp_path / "landing"), StagingStream(spark, str(tmp_path / "state"), multi_list=True)
+    rows = [(str(i), "saved", "x", 1.0, 2.0, 10, i, "Saved Places.json", 0) for i in range(200)]
+    spark.createDataFrame(rows, schemas.OBSERVATIONS).write.parquet(landing)
+    stream.start(landing, str(tmp_path / "ck")).awaitTermination()
+    before = set(stream.staged.read().inputFiles())
+    spark.createDataFrame([("new", *rows[7][1:])], schemas.OBSERVATIONS).write.mode("append").parquet(landing)
+    stream.start(landing, str(tmp_path / "ck")).awaitTermination()
+    after = set(stream.staged.read().inputFiles())
+    assert len(before - after) == 1 and len(after - before) == 1
+    assert stream.history().count() == 201
 
 
 def test_golden_refresh_holds_the_final_candidates(spark, sf0001, tmp_path):
     from waymark.operators import survivorship
-    from waymark.plans.storage import VersionedTable
+    from waymark.plans.storage import BucketedTable
 
     landing = str(tmp_path / "landing")
     land(spark, sf0001, landing, 3)
-    table = VersionedTable(spark, str(tmp_path / "golden"), schemas.GOLDEN)
+    table = BucketedTable(spark, str(tmp_path / "golden"), schemas.GOLDEN, "cid")
     published = tables.published_places(spark, sf0001)
     table.publish(published)
     entries = tables.coordinate_entries(spark, sf0001)

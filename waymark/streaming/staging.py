@@ -1,42 +1,36 @@
 """Staging the extraction log as a stream, and what hangs off it.
 
-The first row per (cid, type, archive_id) is kept in Spark's checkpointed
-state store by a streaming aggregation: the minimum of a struct led by
-(member position, ordinal). A smaller ordinal arriving in a later batch
-therefore still wins, restarts resume from the checkpoint, and exact copies
-never add anything. In update mode each micro-batch emits only the keys it
-touched; ``foreachBatch`` writes them to ``<root>/staged/changes/batch=<id>``
-(one sub-folder per attempt, so a replayed batch only repeats identical rows).
-The current history is the latest row per key across those folders,
-periodically compacted.
-
-Two consumers run inside the same ``foreachBatch``:
-
-* the places-on-several-lists report, recomputed for the (archive, place)
-  groups the batch touched;
-* the golden table, promoted for the places the batch touched and published
-  as a new version.
+Each micro-batch is merged into the stored history: per (cid, type,
+archive_id) the first row by member position and ordinal stays, so a smaller
+ordinal arriving in a later batch still wins and exact copies never add
+anything. The history lies in buckets by archive, and a batch rewrites only
+those of its archives. Merging the same batch again changes nothing, so a
+restart or a replay is harmless, and the stream itself keeps no state.
+
+Two consumers run after the merge:
+
+* the places-on-several-lists report, rewritten for the same buckets;
+* the golden table, promoted for the places the batch touched.
 
 No watermark is used: late rows are never dropped.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from waymark import schemas
-from waymark.functions.columns import null_if_nan
 from waymark.operators import reports, survivorship
-from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, member_position
+from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, first_per_key, member_position, normalize_missing
 from waymark.plans.publish import publish_upsert
-from waymark.plans.storage import VersionedTable
+from waymark.plans.storage import BucketedTable, VersionedTable
+from waymark.session import checkpoint_dir
 
+# The history with the place of each row in its archive, by which a later batch may come first.
+STAGED = T.StructType([*schemas.HISTORY.fields, T.StructField("member_pos", T.IntegerType()), T.StructField("ordinal", T.LongType())])
 MULTI_LIST = T.StructType(
     [
         T.StructField("archive_id", T.LongType()),
@@ -56,75 +50,10 @@ def observation_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def first_rows(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation keeping the first row per history key, NaN coordinates as NULL."""
-    rows = stream.select(
-        *HISTORY_KEY,
-        F.struct(
-            member_position("member").alias("member_pos"),
-            F.col("ordinal"),
-            F.col("name"),
-            null_if_nan("latitude").alias("latitude"),
-            null_if_nan("longitude").alias("longitude"),
-            F.col("created_at"),
-        ).alias("row"),
-    )
-    return rows.groupBy(*HISTORY_KEY).agg(F.min("row").alias("first")).select(
-        *HISTORY_KEY, *[F.col(f"first.{c}").alias(c) for c in ("name", "latitude", "longitude", "created_at")]
-    )
-
-
-class StagedLog:
-    """Per-batch change folders of a keyed table; the current table is the latest row per key.
-
-    Every ``compact_every`` batches the current table is published as a
-    compacted snapshot (a :class:`VersionedTable` carrying the batch it
-    covers), and later reads take that snapshot plus only the newer batch
-    folders, so read cost stays bounded however long the stream runs.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: tuple[str, ...], compact_every: int = 20):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.compact_every = compact_every
-        self.with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        self.with_attempt = T.StructType(list(self.with_batch.fields) + [T.StructField("attempt", T.StringType())])
-        self.snapshots = VersionedTable(spark, f"{self.root}/compacted", self.with_batch)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        # Each attempt gets its own folder; a replayed batch writes the same rows again, which reads ignore.
-        attempt = uuid.uuid4().hex
-        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/changes/batch={batch_id}/attempt={attempt}")
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.snapshots.publish(self._latest(self.changes()).withColumn("batch", F.lit(batch_id).cast("long")))
-
-    def changes(self) -> DataFrame:
-        snapshot = self.snapshots.read()
-        # Every row of a snapshot carries the batch it covers, so one row tells.
-        top = snapshot.select("batch").limit(1).first()
-        covered = top.batch if top is not None else None
-        try:
-            newer = (
-                self.spark.read.schema(self.with_attempt)
-                .option("basePath", f"{self.root}/changes")
-                .parquet(f"{self.root}/changes/batch=*/attempt=*")
-                .drop("attempt")
-            )
-        except AnalysisException:
-            newer = self.spark.createDataFrame([], self.with_batch)
-        if covered is not None:
-            newer = newer.where(F.col("batch") > F.lit(covered))
-        return snapshot.unionByName(newer)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        values = [c for c in self.schema.fieldNames() if c not in self.key]
-        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-        return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
-
-    def current(self) -> DataFrame:
-        return self._latest(self.changes())
+def first_rows(rows: DataFrame) -> DataFrame:
+    """The first row per history key, with its place in the archive."""
+    values = [c for c in STAGED.fieldNames() if c not in HISTORY_KEY]
+    return first_per_key(rows, HISTORY_KEY, ["member_pos", "ordinal"], values).select(*STAGED.fieldNames())
 
 
 class StagingStream:
@@ -135,45 +64,40 @@ class StagingStream:
         spark: SparkSession,
         root: str,
         multi_list: bool = False,
-        golden_table: VersionedTable | None = None,
+        golden_table: VersionedTable | BucketedTable | None = None,
         entries: DataFrame | None = None,
-        compact_every: int = 20,
+        buckets: int = 64,
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.staged = StagedLog(spark, f"{self.root}/staged", schemas.HISTORY, HISTORY_KEY, compact_every)
-        self.multi = (
-            StagedLog(spark, f"{self.root}/multi_list", MULTI_LIST, ("archive_id", "cid"), compact_every)
-            if multi_list
-            else None
-        )
+        self.staged = BucketedTable(spark, f"{root.rstrip('/')}/staged", STAGED, "archive_id", buckets)
+        self.multi = BucketedTable(spark, f"{root.rstrip('/')}/multi_list", MULTI_LIST, "archive_id", buckets) if multi_list else None
         self.golden = golden_table
         self.entries = entries
 
-    def process(self, changed: DataFrame, batch_id: int) -> None:
-        self.staged.write(changed, batch_id)
-        history = self.staged.current()
+    def process(self, batch: DataFrame, _batch_id: int) -> None:
+        checkpoint_dir(self.spark)
+        rows = first_rows(normalize_missing(batch).withColumn("member_pos", member_position("member"))).checkpoint()
+        touched = self.staged.touched(rows)
+        if not touched:
+            return
+        self.staged.publish(first_rows(self.staged.read(touched).unionByName(rows)), buckets=touched)
         if self.multi is not None:
-            groups = changed.select("archive_id", "cid").distinct()
-            touched = history.join(groups, ["archive_id", "cid"], "left_semi")
-            self.multi.write(reports.multi_list_places(touched), batch_id)
+            self.multi.publish(reports.multi_list_places(self.staged.read(touched)), buckets=touched)
         if self.golden is not None:
-            touched = history.join(changed.select("cid").distinct(), "cid", "left_semi")
-            candidates = survivorship.promote(touched, self.entries)
-            publish_upsert(self.golden, candidates, on_invalid="skip")
+            places = self.history().join(rows.select("cid").distinct(), "cid", "left_semi")
+            publish_upsert(self.golden, survivorship.promote(places, self.entries).checkpoint(), on_invalid="skip")
 
     def start(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         return (
-            first_rows(observation_stream(self.spark, source, max_files_per_trigger))
-            .writeStream.outputMode("update")
-            .foreachBatch(self.process)
+            observation_stream(self.spark, source, max_files_per_trigger)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
 
     def history(self) -> DataFrame:
-        return self.staged.current().select(*HISTORY_COLUMNS)
+        return self.staged.read().select(*HISTORY_COLUMNS)
 
     def multi_list_places(self) -> DataFrame:
-        return self.multi.current().where(F.col("occurrence_count") > 1)
+        return self.multi.read()
