@@ -18,7 +18,7 @@ from waymark.functions import columns
 from waymark.plans import publish
 from waymark.plans.storage import AppendTable, VersionedTable
 from waymark.session import checkpoint_dir, work_dir
-from waymark.operators import golden, nearest, reports, staging, survivorship
+from waymark.operators import audits, golden, nearest, reports, staging, survivorship, timeline
 from waymark.sources import archives, members, places
 
 DEFAULT_AS_OF_MS = 1704067200000  # 2024-01-01T00:00:00Z
@@ -128,6 +128,11 @@ def promote_as_of(spark: SparkSession, folder: str, as_of_ms: int = DEFAULT_AS_O
     return survivorship.promote(past, tables.coordinate_entries(spark, folder))
 
 
+def golden_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each place's promoted record with the time span in which it held."""
+    return timeline.golden_timeline(history(spark, folder), tables.coordinate_entries(spark, folder))
+
+
 def promotion_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates the golden table cannot accept because the winning row has no name."""
     return survivorship.promotion_rejects(candidates(spark, folder))
@@ -306,6 +311,11 @@ def coordinate_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return reports.coordinate_worklist(filled, entries)
 
 
+def lookup_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot month, the share of promoted places that only the lookup locates."""
+    return reports.lookup_coverage_by_month(history(spark, folder), tables.coordinate_entries(spark, folder))
+
+
 def lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Places entered more than once in the lookup, with the entry that wins."""
     return reports.lookup_conflicts(tables.coordinate_entries(spark, folder))
@@ -471,3 +481,13 @@ def attach_archive(spark: SparkSession, folder: str) -> DataFrame:
     return places.attach_archive(rows, registered).select(
         "path", "member", "ordinal", F.col("hash").alias("archive_hash"), "archive_id", "created_at"
     )
+
+
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load makes of every inbox file, with its record counts."""
+    return audits.ingest_report(archive_records(spark, folder), tables.archive_registry(spark, folder), history(spark, folder, "cid"))
+
+
+def dropped_places_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Named records of the inbox archives that extraction drops, for adding them by hand."""
+    return audits.dropped_places(archive_records(spark, folder))

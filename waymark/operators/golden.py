@@ -133,6 +133,16 @@ def stale_rows(golden: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def removed_places(golden: DataFrame, history: DataFrame) -> DataFrame:
+    """Golden rows of places that the history knows but the newest snapshot holds on no list, with when they were last seen.
+
+    Places the history never held were added by hand and are not among them.
+    """
+    newest = history.agg(F.max("created_at").alias("t")).first().t
+    gone = history.groupBy("cid").agg(F.max("created_at").alias("last_seen")).where(F.col("last_seen") < F.lit(newest))
+    return golden.join(gone, "cid").select(*CANDIDATE_COLUMNS, "last_seen")
+
+
 def insert_manual(published: DataFrame, manual: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add curated records; returns (golden table, rejected manual rows with a reason).
 

@@ -296,6 +296,21 @@ def list_sizes_by_month(history: DataFrame) -> DataFrame:
     )
 
 
+def lookup_coverage_by_month(history: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per snapshot month, how many of its places are promoted, how many of them only thanks to the lookup, and how many wait for an entry.
+
+    A place counts once in every month that holds it; how it is located is judged over the whole history.
+    """
+    located = promote_with_source(history, entries).select("cid", both_present().alias("promoted"), "from_history")
+    months = history.select("cid", snapshot_month().alias("month")).distinct()
+    counts = months.join(located, "cid").groupBy("month").agg(
+        F.count_if("promoted").alias("promoted"),
+        F.count_if(F.col("promoted") & ~F.col("from_history")).alias("lookup_only"),
+        F.count_if(~F.col("promoted")).alias("unlocated"),
+    )
+    return counts.withColumn("lookup_share", F.try_divide("lookup_only", "promoted"))
+
+
 def approx_place_counts(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per snapshot month and list, a HyperLogLog++ estimate of distinct places.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark import schemas
-from waymark.functions.columns import null_if_nan
+from waymark.functions.columns import is_canonical_cid, null_if_nan
 
 HISTORY_KEY = ("cid", "type", "archive_id")
 HISTORY_COLUMNS = tuple(f.name for f in schemas.HISTORY.fields)
@@ -72,6 +72,23 @@ def dedupe_observations(observations: DataFrame, values: Sequence[str] | None =
     return staged.select(*[c for c in HISTORY_COLUMNS if c in HISTORY_KEY or c in carried])
 
 
+def repair_keys(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged history with damaged place keys repaired, and the records whose key cannot be.
+
+    A further URL parameter that stuck to a key is cut off (``12&hl`` becomes
+    ``12``). Rows that then share a key are staged like any others: the first
+    record stays. ``old_cid`` is the key before the repair.
+    """
+    cut = F.split_part("cid", F.lit("&"), F.lit(1))
+    repaired = F.when(is_canonical_cid("cid"), F.col("cid")).when(is_canonical_cid(cut), cut)
+    rows = normalize_missing(observations).withColumn("old_cid", F.col("cid")).withColumn("cid", repaired)
+    values = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY] + ["old_cid"]
+    sound = rows.where(F.col("cid").isNotNull())
+    staged = first_per_key(sound, HISTORY_KEY, [member_position("member"), "ordinal"], values)
+    hopeless = rows.where(F.col("cid").isNull()).withColumn("cid", F.col("old_cid")).select(*observations.columns).distinct()
+    return staged.select(*HISTORY_COLUMNS, "old_cid"), hopeless
+
+
 def rows_to_append(history: DataFrame | None, observations: DataFrame) -> DataFrame:
     """History rows a batch adds: its first row per key, minus keys already stored."""
     staged = dedupe_observations(observations)

@@ -100,7 +100,7 @@ class BucketedTable:
     every other bucket keeps the files it has.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema

@@ -66,7 +66,7 @@ class StagingStream:
         multi_list: bool = False,
         golden_table: VersionedTable | BucketedTable | None = None,
         entries: DataFrame | None = None,
-        buckets: int = 64,
+        buckets: int = 16,
     ):
         self.spark = spark
         self.staged = BucketedTable(spark, f"{root.rstrip('/')}/staged", STAGED, "archive_id", buckets)
