@@ -115,6 +115,41 @@ def test_only_what_browsers_hide_is_left_out(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div>" * 600 + "<script>var x=1</script><p hidden>secret</p><p>shown", "shown"),
+        ("<b>" * 20000 + "x</i></b><b style='display:none'>y</b>", "x"),
+        (f"<table><tr><td>{'long ' * 12}end<td>1<tr><td>b<td>2</table>", f"{'long ' * 12}end | 1\n{'b':63} | 2"),
+        ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab    | c\n1 | 2 | 3"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a | b\n  | c\nd | e"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>", "a | b\n  | c\n  | d"),
+        ("<table><tr><td>x<td><table><tr><td>1<td>2<tr><td>3<td>4</table></table>", "x | 1 | 2\n  | 3 | 4"),
+        ("<p style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</p>", "yes"),
+        ("<details>no<summary>Sum</summary><p>no</p></details><details open><summary>S</summary>yes</details>", "Sum\nS\nyes"),
+        ("<dialog>no</dialog><dialog open>yes</dialog>", "yes"),
+        ("<ol><li value=5>a<li>b<li value='-1'>c</ol>", "5. a\n6. b\n-1. c"),
+    ],
+)
+def test_layout_at_any_depth_and_width(page, text):
+    assert html_text.visible_text(page) == text
+
+
+def test_pages_without_rows_and_with_odd_ones(spark):
+    schema = "page_id long, html string, text string"
+    assert html_text.extract_text(spark.createDataFrame([], schema)).count() == 0
+    rows = spark.createDataFrame([(None, None, "old"), (1, "<p>new", "old"), (1, "<p>new", "old")], schema)
+    assert [tuple(r) for r in html_text.extract_text(rows).collect()] == [(None, ""), (1, "new"), (1, "new")]
+
+
+def test_texts_without_letters_have_no_language():
+    model = language.LanguageModel(("de", "en"), (b"der die das und " * 20, b"the and of with " * 20))
+    for text in ("\u00bd \u00b2 \u2460", "12 _ !", "\u0301", "", None):
+        assert model.predict(text)[0] == "und"
+    assert model.predict("the and of")[0] == "en"
+    assert language._letters("\u0939\u093f\u0928\u094d\u0926\u0940 1") == "\u0939\u093f\u0928\u094d\u0926\u0940 "
+
+
 def test_personal_data_equals_the_plain_patterns():
     rng = random.Random(3)
     for _ in range(20000):

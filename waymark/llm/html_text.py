@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +27,10 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
-_MAY_HIDE = re.compile("hidden|none", re.I)
-_HIDING_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
-_START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.I)
+_MAY_HIDE = re.compile("hidden|none|visib", re.I)
+_NOT_DISPLAYED = re.compile(r"(?:^|[;\s])display\s*:\s*none\b", re.I)
+_VISIBILITY = re.compile(r"(?:^|[;\s])visibility\s*:\s*(\w+)", re.I)
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 _WHITE = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,22 +63,27 @@ _IMPLIED_ENDS = {
 }
 _ENDS_PARAGRAPH = _BLOCKS - {"html", "body", "option", "td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
 
-#: Elements below this depth write into the one above them, as in browsers.
-_DEEPEST = 512
+#: Elements of which only a part shows until they are opened.
+_OPENED = frozenset(["details", "dialog"])
 
-#: Columns are padded to their widest cell, but not beyond this; longer cells are still given whole.
-_WIDEST_PADDING = 40
+#: Bounds that HTML sets to the columns and rows of a cell; 0 rows reach to the end of the table.
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534
+
+#: A cell's lines, and how many columns and rows it takes.
+_Cell = tuple[list[str], int, int]
 
 
 class _Element:
     """An open element; blocks gather their own lines, others write into the block around them."""
 
-    __slots__ = ("apart", "block", "count", "foreign", "inline", "lines", "pre", "rows", "tag", "unseen")
+    __slots__ = ("apart", "block", "count", "faded", "foreign", "inline", "lines", "number", "pre", "rows", "shut", "span", "tag", "unseen")
 
     def __init__(self, tag: str, around: _Element | None, unseen: bool, foreign: bool = False):
         self.tag = tag
         self.unseen = unseen
         self.foreign = foreign
+        self.faded = bool(around and around.faded)  # keeps its place but is not seen; what is in it can be
+        self.shut = False
         self.pre = tag == "pre" or bool(around and around.pre)
         self.block = self if around is None or tag in _BLOCKS else around.block
         if self.block is self:
@@ -82,7 +91,9 @@ class _Element:
             self.inline: list[str] = []
             self.apart = False
             self.count = 0
-            self.rows: list[list[str]] = []
+            self.number: int | None = None
+            self.span = (1, 1)
+            self.rows: list[list[_Cell]] = []
 
     def end_line(self, forced: bool = False) -> None:
         if self.inline:
@@ -103,16 +114,48 @@ class _Element:
             return
         if self.lines and (apart or self.apart) and self.lines[-1]:
             self.lines.append("")
-        self.lines += lines
+        if self.lines:
+            self.lines += lines
+        else:
+            self.lines = lines  # not copied at every level of a deep page
         self.apart = apart
 
 
-def _table(rows: list[list[str]]) -> list[str]:
-    widths = [0] * max(map(len, rows))
+def _table(rows: list[list[_Cell]]) -> list[str]:
+    """Lay cells out in columns as wide as their longest line; cells of several lines go on below each other."""
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    taken: dict[int, int] = {}  # columns that cells of rows above still reach into, and for how many rows
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], min(len(cell), _WIDEST_PADDING))
-    return [" | ".join(cell.ljust(w) for cell, w in zip(row, widths, strict=False)).rstrip() for row in rows]
+        column, cells, reaching = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for lines, across, down in row:
+            while column in taken:
+                column += 1
+            cells.append((column, column + across, lines))
+            if down > 1:
+                reaching.update(dict.fromkeys(range(column, column + across), down - 1))
+            column += across
+        taken = reaching
+        placed.append(cells)
+    starts = sorted({start for cells in placed for start, _, _ in cells})
+    widths = [0] * len(starts)
+    spans = []
+    for cells in placed:
+        for start, end, lines in cells:
+            first, after = bisect_left(starts, start), bisect_left(starts, end)
+            spans.append((after - first, first, max(map(len, lines), default=0)))
+    for n, first, width in sorted(spans):
+        widths[first + n - 1] += max(0, width - sum(widths[first : first + n]) - 3 * (n - 1))
+    at = dict(zip(starts, accumulate((w + 3 for w in widths), initial=0)))
+    out = []
+    for cells in placed:
+        for i in range(max((len(lines) for _, _, lines in cells), default=0) or bool(cells)):
+            line = ""
+            for start, _, lines in cells:
+                if i and i >= len(lines):
+                    continue
+                line = (line.ljust(at[start] - 3) + " | " if at[start] else "") + (lines[i] if i < len(lines) else "")
+            out.append(line.rstrip())
+    return out
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -123,18 +166,26 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
-def _hides(source: str, foreign: bool) -> bool:
+def _number(found: dict[str, str], name: str) -> int | None:
+    value = _NUMBER.match(found.get(name, ""))
+    return int(value[1]) if value else None
+
+
+def _visibility(source: str, foreign: bool) -> tuple[bool, bool | None]:
+    """Whether the attributes take an element out of the page, and whether they fade it (None: as around it)."""
     if not _MAY_HIDE.search(source):
-        return False
+        return False, None
     found = _attributes(source)
-    if foreign and (found.get("display") == "none" or found.get("visibility") == "hidden"):
-        return True
-    return "hidden" in found or _HIDING_STYLE.search(found.get("style", "")) is not None
+    style = found.get("style", "")
+    gone = "hidden" in found or _NOT_DISPLAYED.search(style) is not None or (foreign and found.get("display") == "none")
+    said = _VISIBILITY.findall(style) or ([found["visibility"]] if foreign and "visibility" in found else [])
+    return gone, said[-1].lower() in ("hidden", "collapse") if said else None
 
 
 class _Page:
     def __init__(self) -> None:
         self.open = [_Element("#page", None, False)]
+        self.tags: Counter[str] = Counter()  # of open elements, so that the way up is only searched for what is there
 
     def end_head(self) -> None:
         """Authors may leave out </head> and <body>; the first content ends the head."""
@@ -155,18 +206,33 @@ class _Page:
         foreign = tag in _FOREIGN or (around.foreign and around.tag not in _HOLDS_HTML)
         if foreign and attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/"):
             return False
-        if tag in _VOID or len(self.open) > _DEEPEST:
+        if tag in _VOID:
             return True
-        unseen = around.unseen or tag in _UNSEEN or (foreign and tag in _UNSEEN_FOREIGN) or _hides(attributes, foreign)
+        gone, faded = _visibility(attributes, foreign)
+        unseen = around.unseen or gone or tag in _UNSEEN or (foreign and tag in _UNSEEN_FOREIGN) or (around.shut and tag != "summary")
         element = _Element(tag, around, unseen, foreign)
+        element.faded = element.faded if faded is None else faded
+        if tag in _OPENED and "open" not in _attributes(attributes):
+            element.shut = tag == "details"
+            element.unseen = element.unseen or tag == "dialog"
         if foreign and not unseen and (tag == "text" or (tag == "tspan" and not {"x", "y", "dy"}.isdisjoint(_attributes(attributes)))):
             element.block.inline.append(" ")  # labels have places of their own in a drawing
-        if tag == "ol" and (first := _START.search(attributes)):
-            element.count = int(first[1]) - 1
+        if tag in ("ol", "li", "td", "th") and attributes:
+            found = _attributes(attributes)
+            if tag == "ol":
+                element.count = (1 if (first := _number(found, "start")) is None else first) - 1
+            elif tag == "li":
+                element.number = _number(found, "value")
+            else:
+                down = _number(found, "rowspan")
+                element.span = (min(max(_number(found, "colspan") or 1, 1), _MOST_COLUMNS), down if down and down > 0 else _MOST_ROWS if down == 0 else 1)
         self.open.append(element)
+        self.tags[tag] += 1
         return True
 
     def end_implied(self, tags: set[str], stop: set[str]) -> None:
+        if not any(self.tags[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 return self.close(i)
@@ -174,6 +240,8 @@ class _Page:
                 return None
 
     def end(self, tag: str) -> None:
+        if not self.tags[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 return self.close(i)
@@ -183,6 +251,7 @@ class _Page:
     def close(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
+            self.tags[element.tag] -= 1
             if element.block is element and not element.unseen:
                 element.end_line()
                 self.place(element, self.open[-1].block)
@@ -193,8 +262,12 @@ class _Page:
         lines = done.lines
         if done.tag in ("td", "th"):
             around.rows = around.rows or [[]]
-            around.rows[-1].append(" ".join(x.strip() for x in lines if x.strip()))
+            if done.rows:
+                lines = lines + _table(done.rows)
+            around.rows[-1].append(([x for x in lines if x], *done.span))
             return
+        if done.tag == "tr" and not done.rows:
+            done.rows = [[]]
         if done.rows:
             if done.tag == "table" or around.tag not in ("table", "thead", "tbody", "tfoot"):
                 lines = lines + _table(done.rows)
@@ -204,7 +277,7 @@ class _Page:
         while lines and not lines[-1]:
             lines.pop()
         if done.tag == "li" and lines:
-            around.count += 1
+            around.count = around.count + 1 if done.number is None else done.number
             mark = f"{around.count}. " if around.tag == "ol" else "- "
             lines = [mark + lines[0], *(" " * len(mark) + x if x else x for x in lines[1:])]
         elif done.tag in ("dd", "blockquote"):
@@ -245,7 +318,7 @@ def _write(page: _Page, text: str) -> None:
     if page.open[-1].tag == "head" and html.unescape(text).strip(" \t\n\r\f"):
         page.end_head()
     element = page.open[-1]
-    if text and not element.unseen:
+    if text and not (element.unseen or element.faded or element.shut):
         element.block.inline.append(html.unescape(text) if "&" in text else text)
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,9 @@ SAMPLE_SLOTS = 512
 #: A lead over the runner-up below this share of the runner-up's size is too narrow to be relied on.
 NARROW_MARGIN = 0.005
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Marks belong to the letters before them: without them words of many scripts would fall apart.
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters(text: str) -> str:
@@ -35,7 +37,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the lead is wide enough to rely on."""
         letters = _letters(text or "")
-        if not self.languages or not letters.strip():
+        if not self.languages or not _LETTER.search(letters):
             return UNDETERMINED, 0.0, False
         sizes = compressed_sizes(letters, self.dictionaries)
         best = min(range(len(sizes)), key=lambda i: (sizes[i], self.languages[i]))
