@@ -1,12 +1,13 @@
 """Operators over the whole corpus against brute force, and the pipeline on small tables."""
 
 import collections
+import re
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from waymark.llm import near_duplicates, repeated_passages
+from waymark.llm import contamination, near_duplicates, repeated_passages
 
 ODD = [(None, "a b c d e f g h"), (9001, None), (9002, ""), (9003, "just three words"), (9004, "Just THREE words"), (9003, "just three words")]
 
@@ -88,6 +89,48 @@ def test_a_passage_in_many_texts_is_not_gathered_in_one_task(spark, monkeypatch)
     assert all((r.n_removed >= len(passage)) == (r.doc_id > 0) for r in found)
 
 
+def _overlap(texts, items):
+    """Hit words and items of every text by looking at each of its windows."""
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
+
+    windows = collections.defaultdict(set)
+    for item, text in items:
+        w = words(text)
+        for i in range(max(len(w) - 9, bool(w))):
+            windows[tuple(w[i : i + 10])].add(str(item))
+    sizes = {len(w) for w in windows}
+    for text in texts:
+        w, hit, found = words(text), set(), set()
+        for size in sizes:
+            for i in range(len(w) - size + 1):
+                if tuple(w[i : i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    found |= windows[tuple(w[i : i + size])]
+        yield len(w), len(hit), sorted(found)
+
+
+def test_benchmark_overlap_equals_looking_at_every_window(spark, docs, sf001):
+    items = spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text")
+    short = spark.createDataFrame([(10**6, "JUST three"), (10**6 + 1, ""), (10**6 + 2, "g h")], items.schema)
+    items = items.union(short)
+    rows = contamination.find_benchmark_passages(docs, items).collect()
+    expected = _overlap([r.document.text for r in rows], [tuple(r) for r in items.collect()])
+    assert [(r.n_words, r.n_hit, r["items"]) for r in rows] == list(expected)
+    assert sum(r.n_hit > 0 for r in rows) > 5
+    assert contamination.find_benchmark_passages(docs.limit(0), items).count() == 0
+
+
+def test_a_long_text_of_one_benchmark_word(spark):
+    """Made up: every place of a long text may start the same window."""
+    n = 400_000
+    docs = spark.createDataFrame([(1, "again " * n), (2, "again " * 9)], "doc_id long, text string")
+    items = spark.createDataFrame([("x", "again " * 12), ("y", "again " * 11 + "end")], "item_id string, text string")
+    found = {r.document.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination.find_benchmark_passages(docs, items).collect()}
+    assert found == {1: (n, n, ["x", "y"]), 2: (9, 0, [])}
+
+
 def test_pipeline_stages_keep_their_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

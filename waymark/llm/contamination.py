@@ -70,7 +70,7 @@ def _shingle_hits(texts: DataFrame, keys: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Per document id, the windows that may start at some word of it."""
+    """Per document id, the windows that may occur in it, each once with all the places where it may start."""
     windows = saved(item_windows(items, window), "benchmark-windows")
     width = F.least(F.size("window"), F.lit(SHINGLE))
     folded = F.transform("window", _folded)
@@ -101,8 +101,10 @@ def _candidates(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     return (
         hits.join(rarest, ["key", "width"])
         .where(start >= 0)
+        .groupBy("id", "item_id", "window")
+        .agg(F.collect_list(start).alias("starts"))
         .groupBy("id")
-        .agg(F.collect_set(F.struct(start.alias("start"), "window", "item_id")).alias("candidates"))
+        .agg(F.collect_list(F.struct("item_id", "window", "starts")).alias("candidates"))
     )
 
 
@@ -125,16 +127,26 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
         .select("document", _words(F.col("document.text")).alias("words"), "candidates")
     )
 
-    def occurs(c: Column) -> Column:
-        return F.transform(F.slice(F.col("words"), c["start"] + 1, F.size(c["window"])), _small_letters) == c["window"]
+    def occurrences(c: Column) -> Column:
+        size = F.size(c["window"])
+        starts = F.filter(c["starts"], lambda at: F.transform(F.slice("words", at + 1, size), _small_letters) == c["window"])
+        return F.struct(c["item_id"].cast("string").alias("item_id"), size.alias("size"), starts.alias("starts"))
 
-    confirmed = read.select("document", F.size("words").alias("n_words"), F.filter(F.coalesce("candidates", F.array()), occurs).alias("hits"))
-    covered = F.flatten(F.transform("hits", lambda c: F.sequence(c["start"], c["start"] + F.size(c["window"]) - 1)))
+    def passages(c: Column) -> Column:
+        return F.transform(c["starts"], lambda at: F.struct(at.alias("start"), (at + c["size"]).alias("end")))
+
+    def lengthen(seen: Column, passage: Column) -> Column:
+        more = F.greatest(passage["end"] - F.greatest(passage["start"], seen["end"]), F.lit(0))
+        return F.struct((seen["words"] + more).alias("words"), F.greatest(seen["end"], passage["end"]).alias("end"))
+
+    found_here = F.filter(F.transform(F.coalesce("candidates", F.array()), occurrences), lambda c: F.size(c["starts"]) > 0)
+    confirmed = read.select("document", F.size("words").cast("long").alias("n_words"), found_here.alias("hits"))
+    in_order = F.sort_array(F.flatten(F.transform("hits", passages)))
     return confirmed.select(
         "document",
-        F.col("n_words").cast("long").alias("n_words"),
-        F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.transform("hits", lambda c: c["item_id"].cast("string")))).alias("items"),
+        "n_words",
+        F.aggregate(in_order, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), lengthen)["words"].cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.transform("hits", lambda c: c["item_id"]))).alias("items"),
     )
 
 
