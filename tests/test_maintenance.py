@@ -9,6 +9,7 @@ from test_archives import FAV_MEMBER, JSON_MEMBER, WANT_MEMBER, archive, feature
 
 from waymark import jobs, schemas, tables
 from waymark.operators import audits, golden, staging
+from waymark.operators.lookup import repair_lookup
 from waymark.plans import maintenance, release
 from waymark.plans.elt import PlaceStore
 from waymark.plans.storage import AppendTable, BucketedTable, VersionedTable
@@ -165,6 +166,33 @@ def test_lookup_coverage(spark, tmp_path):
     assert rows(jobs.lookup_coverage_by_month(spark, data)) == [("2023-12", 0, 0, 1, None), ("2024-01", 2, 1, 0, 0.5)]
 
 
+def test_lookup_readings(spark):
+    history = spark.createDataFrame([("p", "saved", "x", 45.0, 9.0, 1, 1), ("q", "saved", "x", -17.0, 179.9, 1, 1)], schemas.HISTORY)
+    entries = [
+        (1, "a", 9.1, 45.1, None), (2, "a", 45.0, 9.0, None),  # swapped; the later entry does not count
+        (3, "b", 45.1, 9.1, None),  # as labelled
+        (4, "c", 120.0, 30.0, None), (5, "d", 30.0, 120.0, None),  # only one reading is possible
+        (6, "e", None, 1.0, None), (7, "e", float("nan"), 1.0, None), (8, "e", 100.0, 95.0, None), (9, "f", 7.0, 7.0, None),
+        (10, "g", -17.0, -80.0, None), (11, "h", -16.9, -179.9 + 100, None),
+    ]
+    repaired, unusable = repair_lookup(spark.createDataFrame(entries, schemas.COORDINATE_ENTRIES), history)
+    found = {r.cid: tuple(r)[1:] for r in repaired.collect()}
+    assert {c: found[c] for c in "abcdf"} == {
+        "a": (45.1, 9.1, 1, True), "b": (45.1, 9.1, 3, False), "c": (30.0, 120.0, 4, True), "d": (30.0, 120.0, 5, False), "f": (7.0, 7.0, 9, True)
+    }
+    assert sorted(r.entry_id for r in unusable.collect()) == [6, 7, 8]
+    nothing = repair_lookup(spark.createDataFrame(entries, schemas.COORDINATE_ENTRIES), history.limit(0))[0]
+    assert {r.cid for r in nothing.collect() if not r.was_swapped} == {"d"}
+
+
+def test_a_rebuilt_golden_table_forgets_stale_rows(spark, folder):
+    found = {(r.cid, r.type): (r.name, r.source) for r in maintenance.rebuild_golden_table_job(spark, folder).collect()}
+    assert found == {
+        ("1", "saved"): ("one", "promoted"), ("2", "saved"): ("two", "promoted"), ("3", "saved"): ("three", "promoted"),
+        ("m", "wishlist"): (' "manual",\nplace ', "manual"), ("hand", "saved"): ("again", "manual"),
+    }
+
+
 def test_nothing_to_audit(spark, tmp_path):
     data = write_folder(spark, tmp_path / "data")
     records = places.read_records(tables.takeout_files(spark, data))

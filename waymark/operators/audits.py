@@ -28,10 +28,14 @@ def registered_files(records: DataFrame, registry: DataFrame) -> DataFrame:
     return registry.join(files, "hash").select(F.col("id").alias("archive_id"), "path", "created_at", "file")
 
 
+def extracted_records(records: DataFrame, archives: DataFrame) -> DataFrame:
+    """The observations in the files of these archives, stamped like those of any load."""
+    return observations(records).join(archives.select(F.col("file").alias("path"), "archive_id", "created_at"), "path")
+
+
 def extracted_again(records: DataFrame, archives: DataFrame) -> DataFrame:
     """The history rows that the files of these archives give, staged like any load."""
-    files = archives.select(F.col("file").alias("path"), "archive_id", "created_at")
-    return dedupe_observations(observations(records).join(files, "path"))
+    return dedupe_observations(extracted_records(records, archives))
 
 
 def _digests(rows: DataFrame, side: str) -> DataFrame:

@@ -27,6 +27,7 @@ from waymark.functions.columns import (
 from waymark.functions.ordering import block_width, blocked, with_row_number
 from waymark.operators.staging import first_lookup_entries
 from waymark.operators.survivorship import best_coords_per_place, promote_with_source, type_sort_key
+from waymark.session import checkpoint_dir
 
 RECORD_KEY = ("archive_id", "member", "ordinal")
 
@@ -258,16 +259,19 @@ def name_variants_per_place(history: DataFrame) -> DataFrame:
 def suspect_duplicate_places(candidates: DataFrame) -> DataFrame:
     """Pairs of different keys whose candidates share a normalised name and a 4-decimal position.
 
-    The pairs are the report itself; an equi-join on (name key, position key)
-    produces them, so only keys that already match are ever paired.
+    The pairs are the report itself. Places whose name and position nobody
+    else has are dropped first, so only keys that match are ever paired.
     """
+    checkpoint_dir(candidates.sparkSession)
     keyed = candidates.where(F.col("name").isNotNull()).select(
         "cid",
         name_key("name").alias("name_key"),
         F.round("latitude", 4).alias("lat4"),
         F.round("longitude", 4).alias("lon4"),
     )
-    keyed = keyed.where(F.col("name_key") != "")
+    keyed = keyed.where(F.col("name_key") != "").checkpoint()
+    shared = keyed.groupBy("name_key", "lat4", "lon4").agg(F.min("cid").alias("low"), F.max("cid").alias("high"))
+    keyed = keyed.join(shared.where(F.col("low") < F.col("high")), ["name_key", "lat4", "lon4"], "left_semi")
     a = keyed.select(F.col("cid").alias("cid_a"), "name_key", "lat4", "lon4")
     b = keyed.select(F.col("cid").alias("cid_b"), "name_key", "lat4", "lon4")
     return (
