@@ -37,10 +37,11 @@ def _groups(texts):
     return {d: (len(sets[d]), label[d]) for d in sets}
 
 
-def test_near_duplicate_groups_equal_brute_force(docs):
+@pytest.mark.parametrize("exact", [False, True])
+def test_near_duplicate_groups_equal_brute_force(docs, exact):
     rows = docs.collect()
     expected = _groups({r.doc_id: (r.text or "").encode().lower().split() for r in rows if r.doc_id is not None})
-    found = near_duplicates.group_near_duplicates(docs).collect()
+    found = near_duplicates.group_near_duplicates(docs, exact).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == expected
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
@@ -58,6 +59,24 @@ def test_links_between_whole_and_cut_sketches(spark):
     assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in rows}
 
 
+def test_bit_maps_keep_every_pair_at_the_limit(spark):
+    """Made-up sets of up to 4,000 shingles: pairs with exactly 75 % in common stay, clear misses go."""
+    random = np.random.default_rng(5)
+    rows, pairs = [], []
+    for i, size in enumerate([4, 40, 400, 4000]):
+        for j, common in enumerate([size * 3 // 4, size // 4]):
+            values = random.integers(-(1 << 62), 1 << 62, size)
+            own = (size - common) // 2
+            a, b = np.sort(values[: common + own]), np.sort(np.delete(values, np.s_[common : common + own]))
+            first = 4 * i + 2 * j
+            rows += [(first + k, s.tolist(), near_duplicates._bit_map(s).tolist()) for k, s in enumerate([a, b])]
+            pairs.append((first, first + 1))
+    sets = spark.createDataFrame(rows, "id long, shingles array<long>, bits array<long>")
+    kept = {r.a for r in near_duplicates._likely(spark.createDataFrame(pairs, "a long, b long"), sets, exact=True).collect()}
+    assert {0, 4, 8, 12} <= kept
+    assert 10 not in kept
+
+
 @pytest.mark.parametrize("limits", [{}, {"crowded": 2, "runs_per_bucket": 40}])
 def test_repeated_bytes_equal_brute_force(docs, limits):
     rows = {r.doc_id: (r.text or "").encode() for r in docs.collect() if r.doc_id is not None}

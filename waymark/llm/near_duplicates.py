@@ -4,19 +4,23 @@ Every word shingle of a text is hashed once, and the k smallest hashes are its
 sketch. Texts that share most shingles share most of their sketches, so:
 
 1. texts with the same set of shingles become one class at once,
-2. inverted lists of the retained hashes say which classes overlap. Only a
-   class's rarest hashes are listed: two sketches that share enough must meet
-   in one of them, while passages that half the corpus has are hardly listed,
+2. inverted lists of the retained hashes say which classes overlap. Linked
+   texts also have many of their very smallest hashes in common, so classes
+   that share too few of these are left out first. Of the others only the
+   rarest hashes are listed: two sketches that share enough must meet in one of
+   them, while passages that half the corpus has are hardly listed,
 3. every class is first held against the one centre that it meets most often,
    which joins large groups without comparing all their members. After that,
    only members of a list that are still apart are compared, and only if
    enough of their shingles occur in other texts at all,
-4. the sketch of the union estimates the similarity and drops clear misses,
+4. the sketch of the union estimates the similarity and drops clear misses. Bit
+   maps of the whole sets tell how many shingles differ at least, which drops
+   most of those that lie just below the limit,
 5. the full sets decide.
 
 Up to k shingles the sketch is the whole set. Where no linked text can have
 more, steps 2 to 5 are exact. Elsewhere the bounds allow for 5.5 standard
-deviations of the sampling error.
+deviations of the sampling error. An exact run keeps all hashes instead.
 """
 
 from __future__ import annotations
@@ -35,14 +39,22 @@ WIDTH = 5
 SIMILARITY = 75
 RETAINED = 160
 
-#: Common values that two sketches of linked texts have at least, if either is cut off.
-_LEAST_SHARED = int(RETAINED * SIMILARITY / 100 - 5.5 * np.sqrt(RETAINED * SIMILARITY * (100 - SIMILARITY)) / 100)
+#: Retained hashes of an exact run: more than any text has.
+_ALL = (1 << 31) - 1
+
+#: Smallest hashes by which a cut sketch meets another, and how many of them linked texts share, but for one pair in 200 million.
+_SMALLEST = 32
+_LEAST_MET = 9
 
 #: Hashes compared to estimate a similarity, and the least estimate that is looked into.
 _ESTIMATED = 64
 _LEAST_ESTIMATE = SIMILARITY / 100 - 5.5 * float(np.sqrt(SIMILARITY * (100 - SIMILARITY) / _ESTIMATED)) / 100
 
 
+#: Size of the bit maps; a power of two.
+_BITS = 2048
+
+
 def _set_of(text: str | None) -> np.ndarray:
     """Hashes of a text's distinct shingles, in rising order."""
     return distinct(shingles(words(text_bytes(text))[0], WIDTH).view(np.int64))
@@ -52,37 +64,70 @@ def _fingerprint(shingle_set: np.ndarray) -> bytes:
     return hashlib.blake2b(shingle_set.tobytes(), digest_size=16).digest()
 
 
-def _signatures(texts: list[str | None]) -> dict[str, list]:
+def _bit_map(shingle_set: np.ndarray) -> np.ndarray:
+    """Which of ``_BITS`` cells hold a shingle, 64 to a number."""
+    cells = np.zeros(_BITS, dtype=np.uint8)
+    cells[shingle_set & (_BITS - 1)] = 1
+    return np.packbits(cells).view(np.int64)
+
+
+def _signatures(texts: list[str | None], retained: int) -> dict[str, list]:
     sets = [_set_of(t) for t in texts]
     return {
         "n_shingles": [len(s) for s in sets],
         "fingerprint": [_fingerprint(s) for s in sets],
-        "sketch": [s[:RETAINED] for s in sets],
+        "sketch": [s[:retained] for s in sets],
     }
 
 
 def _full_sets(texts: list[str | None]) -> dict[str, list]:
     sets = [_set_of(t) for t in texts]
-    return {"fingerprint": [_fingerprint(s) for s in sets], "shingles": sets}
+    return {"fingerprint": [_fingerprint(s) for s in sets], "shingles": sets, "bits": [_bit_map(s) for s in sets]}
+
+
+def _least_shared(retained: int) -> int:
+    """Common values that two sketches of linked texts have at least, if either is cut off."""
+    return int(retained * SIMILARITY / 100 - 5.5 * np.sqrt(retained * SIMILARITY * (100 - SIMILARITY)) / 100)
+
+
+def _meeting(classes: DataFrame, retained: int) -> DataFrame:
+    """``id`` of the classes that share enough of their smallest hashes with others.
+
+    Of two whole sets in the same order, the first common value stands early
+    in both, as enough others must follow it.
+    """
+    cut_off = F.col("n") > retained
+    whole = F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1
+    # A whole set may be linked with one that is cut off, and then shows at least as many values.
+    leading = F.when(cut_off, F.lit(_SMALLEST)).when(100 * F.col("n") > SIMILARITY * retained, F.greatest(whole, F.lit(_SMALLEST)))
+    smallest = classes.select(
+        "id",
+        F.when(cut_off, F.lit(_LEAST_MET)).otherwise(F.lit(1)).alias("least"),
+        F.explode(F.slice("sketch", F.lit(1), F.coalesce(leading, whole).cast("int"))).alias("value"),
+    )
+    shared = smallest.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("value")
+    met = smallest.join(shared, "value", "left_semi").groupBy("id", "least").count()
+    return met.where(F.col("count") >= F.col("least")).select("id")
 
 
-def _listed(classes: DataFrame) -> DataFrame:
+def _listed(classes: DataFrame, retained: int) -> DataFrame:
     """The rarest retained hashes of each class that overlaps enough with others: (``id``, ``n``, ``value``, ``at``)."""
+    least_shared = F.lit(_least_shared(retained))
     values = classes.select("id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
     whole = F.ceil(F.col("n") * SIMILARITY / 100)
     needed = (
-        F.when(F.col("n") > F.col("held"), F.lit(_LEAST_SHARED))
+        F.when(F.col("n") > F.col("held"), least_shared)
         # A linked text can be longer than a sketch, so that some of what both have is cut off there.
-        .when(100 * F.col("n") > SIMILARITY * RETAINED, F.least(F.lit(_LEAST_SHARED), whole))
+        .when(100 * F.col("n") > SIMILARITY * retained, F.least(least_shared, whole))
         .otherwise(whole)
     )
-    by_rarity = F.sort_array(F.collect_list(F.struct("times", "value")))  # at most RETAINED values a class
+    by_rarity = F.sort_array(F.collect_list(F.struct("times", "value")))  # at most the retained values of a class
     return (
         values.join(shared, "value")
         .groupBy("id")
         .agg(by_rarity.alias("values"))
-        .join(classes.select("id", "n", F.least("n", F.lit(RETAINED)).alias("held")), "id")
+        .join(classes.select("id", "n", F.least("n", F.lit(retained)).alias("held")), "id")
         .where(F.size("values") >= needed)
         # Values that no other class has come first in the order and are not listed.
         .withColumn("private", F.col("held") - F.size("values"))
@@ -97,7 +142,7 @@ def _similar_sizes(a: Column, b: Column) -> Column:
     return (100 * F.least(a, b)) >= (SIMILARITY * F.greatest(a, b))
 
 
-def _can_overlap() -> Column:
+def _can_overlap(retained: int) -> Column:
     """Whether two whole sets can share enough, if the value at hand is the first that they share.
 
     Linked sets share at least s / (1 + s) of their sizes' sum, and what they
@@ -105,7 +150,7 @@ def _can_overlap() -> Column:
     """
     left = F.least(F.col("n") - F.col("at"), F.col("n_") - F.col("at_"))
     enough = (100 + SIMILARITY) * left >= SIMILARITY * (F.col("n") + F.col("n_"))
-    return enough | (F.greatest("n", "n_") > RETAINED)
+    return enough | (F.greatest("n", "n_") > retained)
 
 
 def _common_sizes(sets: DataFrame) -> DataFrame:
@@ -118,20 +163,35 @@ def _common_sizes(sets: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) that are linked, by estimate first and then on full sets."""
-    few = sets.select("id", F.slice("shingles", 1, _ESTIMATED).alias("few"))
-    lowest = F.slice(F.array_sort(F.array_union("few_a", "few_b")), 1, _ESTIMATED)
-    common = F.size(F.array_intersect(lowest, F.array_intersect("few_a", "few_b")))
-    likely = (
-        pairs.join(few.toDF("a", "few_a"), "a")
-        .join(few.toDF("b", "few_b"), "b")
-        .where(common >= F.lit(_LEAST_ESTIMATE) * F.size(lowest))
+def _only_in(a: Column, b: Column) -> Column:
+    """Cells that are taken in one bit map and free in the other: as many shingles at least are in the first set alone."""
+    taken = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+    return F.aggregate(taken, F.lit(0), lambda total, n: total + n)
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, exact: bool) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) that may be linked, by bit maps and the smallest hashes of their union."""
+    marks = sets.select("id", F.struct(F.slice("shingles", 1, _ESTIMATED).alias("few"), "bits", F.size("shingles").alias("n")))
+    both = pairs.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
+    if not exact:
+        lowest = F.slice(F.array_sort(F.array_union("mark_a.few", "mark_b.few")), 1, _ESTIMATED)
+        common = F.size(F.array_intersect(lowest, F.array_intersect("mark_a.few", "mark_b.few")))
+        both = both.where(common >= F.lit(_LEAST_ESTIMATE) * F.size(lowest))
+    # With c common shingles and d others, a link needs (100 - SIMILARITY) * c >= SIMILARITY * d.
+    common_at_most = F.least(F.col("mark_a.n") - F.col("only_a"), F.col("mark_b.n") - F.col("only_b"))
+    return (
+        both.withColumn("only_a", _only_in(F.col("mark_a.bits"), F.col("mark_b.bits")))
+        .withColumn("only_b", _only_in(F.col("mark_b.bits"), F.col("mark_a.bits")))
+        .where((100 - SIMILARITY) * common_at_most >= SIMILARITY * (F.col("only_a") + F.col("only_b")))
         .select("a", "b")
     )
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) that are linked, decided on full sets."""
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
         .select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
         .where(100 * F.col("both") >= SIMILARITY * (F.col("sizes") - F.col("both")))
@@ -162,7 +222,7 @@ def components(links: DataFrame) -> DataFrame:
         labels = after
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
     """Group documents that share at least 75 % of their distinct 5-word shingles, directly or through others.
 
     ``docs`` has ``doc_id`` and ``text``. Returns one row per row of ``docs``:
@@ -171,11 +231,15 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     null texts and texts without words are linked with nothing. Rows that
     share a ``doc_id`` are versions of one document: their groups become one.
     Rows without ``doc_id`` stand alone, with a null ``component_id``, and are kept.
+
+    ``exact`` compares whole sets from the start, which rules out any sampling
+    error and moves more data for long texts.
     """
+    retained = _ALL if exact else RETAINED
     texts = identified_texts(docs)
     schema = "n_shingles long, fingerprint binary, sketch array<long>"
     signed = saved(
-        map_texts(texts, _signatures, schema, dropped=("text",)).withColumn("id", F.monotonically_increasing_id()), "sketches"
+        map_texts(texts, lambda t: _signatures(t, retained), schema, dropped=("text",)).withColumn("id", F.monotonically_increasing_id()), "sketches"
     )
     known = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     # Each distinct set of shingles is a class, represented by its smallest document.
@@ -183,11 +247,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         known.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "id")).alias("first")).select("fingerprint", "first.*"), "classes"
     )
     classes = known.select("id", F.col("n_shingles").alias("n"), "sketch").join(copies.select("id"), "id", "left_semi")
-    listed = saved(_listed(classes), "inverted-lists")
+    meeting = saved(_meeting(classes, retained), "meeting-classes")
+    listed = saved(_listed(classes.join(meeting, "id", "left_semi"), retained), "inverted-lists")
     suspects = copies.join(listed.select("id").distinct(), "id", "left_semi")
     again = texts.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = map_texts(again, _full_sets, "fingerprint binary, shingles array<long>", dropped=("text",))
-    sets = saved(full.join(suspects, ["doc_id", "fingerprint"]).dropDuplicates(["id"]).select("id", "shingles"), "shingle-sets")
+    full = map_texts(again, _full_sets, "fingerprint binary, shingles array<long>, bits array<long>", dropped=("text",))
+    sets = saved(full.join(suspects, ["doc_id", "fingerprint"]).dropDuplicates(["id"]).select("id", "shingles", "bits"), "shingle-sets")
 
     # Each class against the centre that it meets in most lists. A list's centre is the class with the fewest rarer values.
     centres = listed.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct("at", "id")).alias("centre"))
@@ -198,7 +263,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("a")
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
-    first = saved(_confirmed(nearest, sets), "links-to-centres")
+    first = saved(_confirmed(_likely(nearest, sets, exact), sets), "links-to-centres")
     joined = suspects.select("id").join(first.toDF("id", "label"), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     labels = saved(_follow(_follow(joined)), "first-labels")
 
@@ -215,13 +280,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     others = (
         outside.join(split, "value")
-        .where((F.col("label") != F.col("label_")) & _similar_sizes(F.col("n"), F.col("n_")) & _can_overlap())
+        .where((F.col("label") != F.col("label_")) & _similar_sizes(F.col("n"), F.col("n_")) & _can_overlap(retained))
         .where((100 + SIMILARITY) * F.least("common", "common_") >= SIMILARITY * (F.col("n") + F.col("n_")))
         .where((F.col("label") == F.col("main")) | (F.col("id_") < F.col("id")))
         .select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b"))
     )
     others = others.distinct()
-    second = _confirmed(others, sets)
+    second = _confirmed(_likely(others, sets, exact), sets)
 
     # From classes back to documents: a document belongs to the group of its class.
     names = copies.select("id", "doc_id")
