@@ -69,6 +69,21 @@ def test_packing_plan_is_close_to_the_least_possible():
     assert sum(times for _, times in plan) <= 1.01 * (counts * np.arange(2049)).sum() / 2048 + 1
 
 
+def test_packing_pattern_replaces_lengths_that_have_run_out():
+    lengths, prices = np.array([300, 500]), np.array([0.3, 0.9])
+    best = packing.worth_of_room(lengths, prices, 1100)
+    assert packing.best_pattern(1, lengths, prices, np.array([5, 2]), best, 1100) == {1: 2}
+    assert packing.best_pattern(1, lengths, prices, np.array([5, 1]), best, 1100) == {1: 1, 0: 2}
+
+
+def test_packing_covers_many_scarce_lengths_by_full_rows():
+    counts = np.zeros(2049, dtype=np.int64)
+    counts[1:2048] = 1  # every length once: the rows can all be full
+    plan = packing.plan_rows(counts)
+    assert sum(times for _, times in plan) <= 1024 + 1
+    assert sorted(length for pattern, _ in plan for length, _ in pattern) == list(range(1, 2048))
+
+
 def test_line_tokens_sum_to_the_whole_text(odd_docs, ranks_path):
     encode = vocabulary.Encoder(vocabulary.read_ranks(ranks_path))
     expected = sum(len(encode.encode(r.text)) for r in odd_docs.collect())

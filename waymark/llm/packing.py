@@ -1,12 +1,14 @@
 """Packing token sequences: as few rows of fixed capacity as possible, nothing cut without need.
 
 How many pieces there are of each length is a table of at most ``capacity``
-rows, whatever the corpus. On it the driver approaches the configuration linear
-program for a fixed number of rounds: a pattern is a set of lengths that fit one row together, and every
-piece must be covered by patterns. Multiplicative weights act as prices of the
-lengths, and a knapsack dynamic program finds the pattern that is worth most.
-What this gives is rounded down to whole rows, and the rest is filled best-fit.
-With many different lengths that is all or nearly all of the rows.
+rows, whatever the corpus. On it the driver solves the configuration linear
+program by multiplicative weights: a pattern is a set of lengths that fit one
+row together, and every piece must be covered by patterns. The larger the share
+of a length that is still uncovered, the higher its price, and a knapsack that
+takes no length oftener than it is left finds the patterns worth most. They are
+used for whole rows at a time, so nothing is lost to rounding, and the steps go
+on until three quarters of the pieces are covered. The rest, still a mixture of all
+lengths, is filled best-fit, which wastes less of the last rows.
 Which piece goes where then follows from its number among those of its length,
 so the assignment itself is a join on small tables.
 """
@@ -26,7 +28,12 @@ from waymark.llm.vocabulary import encoder, read_ranks
 
 CAPACITY = 2048
 SEPARATOR = 0
-PRICING_ROUNDS = 100
+#: A step covers at most this part of the pieces of a length, then prices change.
+STEP = 1 / 4
+#: The part of all pieces that is left for the best-fit end.
+REST = 1 / 4
+#: Patterns worth this much less than the best of their step, or less full, wait for later prices.
+TOLERANCE = 0.03
 
 #: A pattern: how many pieces of which length share a row.
 Pattern = tuple[tuple[int, int], ...]
@@ -59,35 +66,34 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFr
     return map_texts(docs, cut, schema, dropped=("text",)).select("doc_id", F.inline("pieces"))
 
 
-def best_pattern(values: np.ndarray, counts: np.ndarray, capacity: int) -> Pattern:
-    """The lengths that fit ``capacity`` together and are worth most, none oftener than it occurs.
-
-    ``values`` and ``counts`` are indexed by length. Dynamic programming over
-    the used capacity; lengths that run out are dropped at the end.
-    """
-    lengths = np.flatnonzero(counts)
+def worth_of_room(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The most that pieces can be worth in a room of 0 to ``capacity``, were there enough of each length."""
     best = np.zeros(capacity + 1)
-    last = np.zeros(capacity + 1, dtype=np.int64)
-    worth = values[lengths]
     for room in range(int(lengths[0]), capacity + 1):
         fitting = np.searchsorted(lengths, room, side="right")
-        totals = best[room - lengths[:fitting]] + worth[:fitting]
-        at = int(totals.argmax())
-        if totals[at] > best[room - 1]:
-            best[room], last[room] = totals[at], lengths[at]
-        else:
-            best[room] = best[room - 1]
+        best[room] = max(best[room - 1], (best[room - lengths[:fitting]] + prices[:fitting]).max())
+    return best
+
+
+def best_pattern(
+    first: int, lengths: np.ndarray, prices: np.ndarray, free: np.ndarray, best: np.ndarray, capacity: int
+) -> dict[int, int]:
+    """The pattern worth most around a piece of ``lengths[first]``, none taken oftener than ``free`` allows.
+
+    Every further piece is the one that, with the :func:`worth_of_room` it
+    leaves, is worth most among those still free. Keys are positions in ``lengths``.
+    """
+    free = free.copy()
     chosen: dict[int, int] = {}
-    room = capacity
-    while room > 0:
-        length = int(last[room])
-        if length == 0:
-            room -= 1
-            continue
-        if chosen.get(length, 0) < counts[length]:
-            chosen[length] = chosen.get(length, 0) + 1
-        room -= length
-    return tuple(sorted(chosen.items(), reverse=True))
+    room, at = capacity, first
+    while True:
+        chosen[at] = chosen.get(at, 0) + 1
+        free[at] -= 1
+        room -= int(lengths[at])
+        fitting = int(np.searchsorted(lengths, room, side="right"))
+        if not free[:fitting].any():
+            return chosen
+        at = int(np.where(free[:fitting] > 0, prices[:fitting] + best[room - lengths[:fitting]], -1.0).argmax())
 
 
 def _best_fit_pattern(left: np.ndarray, capacity: int) -> Pattern:
@@ -119,44 +125,43 @@ def _best_fit_pattern(left: np.ndarray, capacity: int) -> Pattern:
     return tuple(chosen.items())
 
 
-def _apply(pattern: Pattern, left: np.ndarray, most: int | None = None) -> int:
-    times = min(int(left[length]) // n for length, n in pattern)
-    times = times if most is None else min(times, most)
-    for length, n in pattern:
-        left[length] -= times * n
-    return times
-
-
-def plan_rows(counts: np.ndarray, capacity: int = CAPACITY, rounds: int = PRICING_ROUNDS) -> list[tuple[Pattern, int]]:
+def plan_rows(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Pattern, int]]:
     """Patterns and how many rows use each, covering every piece exactly once.
 
     ``counts[n]`` is the number of pieces of length n. The work depends on
-    ``capacity`` and ``rounds`` only, not on the number of pieces.
+    ``capacity`` and the different lengths, hardly on the number of pieces.
     """
-    lengths = np.flatnonzero(counts)
-    if not len(lengths):
-        return []
-    uses: dict[Pattern, float] = {}
-    covered, values = np.zeros(len(counts)), np.zeros(len(counts))
-    weights = np.ones(len(lengths))
-    for _ in range(rounds):
-        values[lengths] = lengths / capacity * weights
-        pattern = best_pattern(values, counts, capacity)
-        # One step covers no length more than an eighth beyond need, so scarce lengths slow it down.
-        amount = min(counts[length] / n for length, n in pattern) / 8
-        for length, n in pattern:
-            covered[length] += n * amount
-        uses[pattern] = uses.get(pattern, 0.0) + amount
-        weights = np.exp(-covered[lengths] / counts[lengths])
-    # No length may be covered more often than it occurs: scale down, round down, and fill what is left.
-    scale = max(1.0, float((covered[lengths] / counts[lengths]).max()))
     left, plan = counts.copy(), []
-    for pattern, amount in sorted(uses.items(), key=lambda x: (-x[1], x[0])):
-        if times := _apply(pattern, left, int(amount / scale)):
-            plan.append((pattern, times))
+    while left.sum() > REST * counts.sum():
+        lengths = np.flatnonzero(left)
+        # A little more for long pieces, as short ones still fit later.
+        prices = (lengths / capacity) ** 1.05 * np.exp(left[lengths] / counts[lengths])
+        best = worth_of_room(lengths, prices, capacity)
+        free = np.minimum(left[lengths], np.ceil(counts[lengths] * STEP).astype(np.int64))
+        least, fullest, missed = 0.0, 0, 0
+        for first in np.argsort(-(prices + best[capacity - lengths]), kind="stable").tolist():
+            if not free[first]:
+                continue
+            chosen = best_pattern(first, lengths, prices, free, best, capacity)
+            worth = sum(prices[at] * n for at, n in chosen.items())
+            filled = sum(int(lengths[at]) * n for at, n in chosen.items())
+            if worth < least or filled < fullest:
+                missed += 1
+                if missed > 30:  # what this step may still take no longer goes together well
+                    break
+                continue
+            least, fullest = max(least, (1 - TOLERANCE) * worth), filled
+            times = min(int(free[at]) // n for at, n in chosen.items())
+            for at, n in chosen.items():
+                free[at] -= times * n
+                left[lengths[at]] -= times * n
+            plan.append((tuple((int(lengths[at]), n) for at, n in chosen.items()), times))
     while left.any():
         pattern = _best_fit_pattern(left, capacity)
-        plan.append((pattern, _apply(pattern, left)))
+        times = min(int(left[length]) // n for length, n in pattern)
+        for length, n in pattern:
+            left[length] -= times * n
+        plan.append((pattern, times))
     return plan
 
 
@@ -191,7 +196,7 @@ def pack(found: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = spark.createDataFrame(slots, "length long, from long, to long, n long, first_row long, base long")
     numbered = with_row_number(found, ["length", "doc_id", "piece", "ids_crc32"], "number").withColumn("number", F.col("number") - 1)
     nth = F.col("number") - F.col("from")
-    # The places are bounded by the capacity and the pricing rounds, not by the number of pieces.
+    # The places are bounded by the capacity and the pricing steps, not by the number of pieces.
     return numbered.join(F.broadcast(places), "length").where((F.col("number") >= F.col("from")) & (F.col("number") < F.col("to"))).select(
         *found.columns,
         (F.col("first_row") + F.floor(nth / F.col("n"))).alias("sequence_id"),
