@@ -57,10 +57,26 @@ def test_a_batch_rewrites_only_the_buckets_of_its_archives(spark, tmp_path):
     spark.createDataFrame([("new", *rows[7][1:])], schemas.OBSERVATIONS).write.mode("append").parquet(landing)
     stream.start(landing, str(tmp_path / "ck")).awaitTermination()
     after = set(stream.staged.read().inputFiles())
-    assert len(before - after) == 1 and len(after - before) == 1
+    assert len(before - after) == 0 and len(after - before) == 1
     assert stream.history().count() == 201
 
 
+def test_stream_writes_every_row_once_however_many_batches(spark, tmp_path):
+    landing, stream = str(tmp_path / "landing"), StagingStream(spark, str(tmp_path / "state"), multi_list=True)
+    for i in range(4):
+        rows = [(str(c), kind, "x", 1.0, 2.0, 10, i, "Saved Places.json", c) for c in range(50) for kind in ("saved", "wishlist")]
+        spark.createDataFrame(rows, schemas.OBSERVATIONS).coalesce(1).write.mode("append").parquet(landing)
+    stream.start(landing, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+
+    def written(table):
+        return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*.parquet").schema("cid string").parquet(
+            str(tmp_path / "state" / table)
+        ).where("cid is not null").count()
+
+    assert (written("staged"), written("multi_list")) == (400, 200)
+    assert stream.multi_list_places().count() == 200
+
+
 def test_golden_refresh_holds_the_final_candidates(spark, sf0001, tmp_path):
     from waymark.operators import survivorship
     from waymark.plans.storage import BucketedTable

@@ -1,15 +1,16 @@
 """Staging the extraction log as a stream, and what hangs off it.
 
-Each micro-batch is merged into the stored history: per (cid, type,
-archive_id) the first row by member position and ordinal stays, so a smaller
-ordinal arriving in a later batch still wins and exact copies never add
-anything. The history lies in buckets by archive, and a batch rewrites only
-those of its archives. Merging the same batch again changes nothing, so a
-restart or a replay is harmless, and the stream itself keeps no state.
+Each micro-batch appends its first row per (cid, type, archive_id) to the
+stored log, and nothing stored is written again. Readers take the first row
+over all batches by member position and ordinal, so a smaller ordinal arriving
+in a later batch still wins and copies never add anything. Appending the same
+batch again changes nothing, so a restart or a replay is harmless, and the
+stream itself keeps no state.
 
-Two consumers run after the merge:
+Two consumers run after each append:
 
-* the places-on-several-lists report, rewritten for the same buckets;
+* the places-on-several-lists report, to which the present rows of the
+  batch's archives are added; the newest row of a place and archive counts;
 * the golden table, promoted for the places the batch touched.
 
 No watermark is used: late rows are never dropped.
@@ -18,6 +19,7 @@ No watermark is used: late rows are never dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +27,7 @@ from waymark import schemas
 from waymark.operators import reports, survivorship
 from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, first_per_key, member_position, normalize_missing
 from waymark.plans.publish import publish_upsert
-from waymark.plans.storage import BucketedTable, VersionedTable
+from waymark.plans.storage import AppendTable, BucketedTable, VersionedTable
 from waymark.session import checkpoint_dir
 
 # The history with the place of each row in its archive, by which a later batch may come first.
@@ -37,6 +39,7 @@ MULTI_LIST = T.StructType(
         T.StructField("cid", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField("place_types", T.StringType()),
+        T.StructField("version", T.LongType()),
     ]
 )
 
@@ -65,27 +68,31 @@ class StagingStream:
         multi_list: bool = False,
         golden_table: VersionedTable | BucketedTable | None = None,
         entries: DataFrame | None = None,
-        buckets: int = 16,
     ):
         self.spark = spark
-        self.staged = BucketedTable(spark, f"{root.rstrip('/')}/staged", STAGED, "archive_id", buckets)
-        self.multi = BucketedTable(spark, f"{root.rstrip('/')}/multi_list", MULTI_LIST, "archive_id", buckets) if multi_list else None
+        self.staged = AppendTable(spark, f"{root.rstrip('/')}/staged", STAGED)
+        self.multi = AppendTable(spark, f"{root.rstrip('/')}/multi_list", MULTI_LIST) if multi_list else None
         self.golden = golden_table
         self.entries = entries
 
     def process(self, batch: DataFrame, _batch_id: int) -> None:
         checkpoint_dir(self.spark)
-        rows = first_rows(normalize_missing(batch).withColumn("member_pos", member_position("member"))).checkpoint()
-        touched = self.staged.touched(rows)
-        if not touched:
-            return
-        self.staged.publish(first_rows(self.staged.read(touched).unionByName(rows)), buckets=touched)
+        self.staged.append(first_rows(normalize_missing(batch).withColumn("member_pos", member_position("member"))))
         if self.multi is not None:
-            self.multi.publish(reports.multi_list_places(self.staged.read(touched)), buckets=touched)
+            self._report(batch)
         if self.golden is not None:
-            places = self.history().join(rows.select("cid").distinct(), "cid", "left_semi")
+            places = first_rows(self.staged.read().join(batch.select("cid").distinct(), "cid", "left_semi"))
             publish_upsert(self.golden, survivorship.promote(places, self.entries).checkpoint(), on_invalid="skip")
 
+    def _report(self, batch: DataFrame) -> None:
+        """Add the present report rows of the archives from the batch's first to its last."""
+        first, last = batch.agg(F.min("archive_id"), F.max("archive_id")).first()
+        archive = F.col("archive_id")
+        # By this range the scan skips the files of batches with other archives.
+        rows = first_rows(self.staged.read().where(archive.between(first, last) | archive.isNull()))
+        version = (self.multi.read().agg(F.max("version")).first()[0] or 0) + 1
+        self.multi.append(reports.multi_list_places(rows).withColumn("version", F.lit(version).cast("long")))
+
     def start(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         return (
             observation_stream(self.spark, source, max_files_per_trigger)
@@ -96,7 +103,10 @@ class StagingStream:
         )
 
     def history(self) -> DataFrame:
-        return self.staged.read().select(*HISTORY_COLUMNS)
+        return first_rows(self.staged.read()).select(*HISTORY_COLUMNS)
 
     def multi_list_places(self) -> DataFrame:
-        return self.multi.read()
+        """The newest report row per archive and place; a place never leaves the report, as lists are only added."""
+        values = [c for c in MULTI_LIST.fieldNames() if c not in ("archive_id", "cid", "version")]
+        newest = first_per_key(self.multi.read(), ["archive_id", "cid"], [-F.col("version")], values)
+        return newest.select("archive_id", "occurrence_count", "cid", "name", "place_types")
