@@ -77,6 +77,18 @@ def test_stream_writes_every_row_once_however_many_batches(spark, tmp_path):
     assert stream.multi_list_places().count() == 200
 
 
+def test_report_follows_a_name_that_an_earlier_record_replaces(spark, tmp_path):
+    landing, stream = str(tmp_path / "landing"), StagingStream(spark, str(tmp_path / "state"), multi_list=True)
+    batches = [
+        [("5", "saved", "a", 1.0, 1.0, 10, 1, "Saved Places.json", 9), ("5", "wishlist", "c", 1.0, 1.0, 10, 1, "Saved Places.json", 8)],
+        [("5", "saved", "b", 1.0, 1.0, 10, 1, "Saved Places.json", 3)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.OBSERVATIONS).write.mode("append").parquet(landing)
+        stream.start(landing, str(tmp_path / "ck")).awaitTermination()
+    assert [tuple(r) for r in stream.multi_list_places().collect()] == [(1, 2, "5", "b", "saved,wishlist")]
+
+
 def test_golden_refresh_holds_the_final_candidates(spark, sf0001, tmp_path):
     from waymark.operators import survivorship
     from waymark.plans.storage import BucketedTable
