@@ -77,6 +77,16 @@ def test_stream_writes_every_row_once_however_many_batches(spark, tmp_path):
     assert stream.multi_list_places().count() == 200
 
 
+def test_report_leaves_archives_between_those_of_a_batch(spark, tmp_path):
+    landing, stream = str(tmp_path / "landing"), StagingStream(spark, str(tmp_path / "state"), multi_list=True)
+    for archives in (range(50), (0, 49)):  # the second batch extracts the first and the last archive again
+        rows = [("5", kind, "x", 1.0, 2.0, 10, i, "Saved Places.json", 0) for i in archives for kind in ("saved", "wishlist")]
+        spark.createDataFrame(rows, schemas.OBSERVATIONS).write.mode("append").parquet(landing)
+        stream.start(landing, str(tmp_path / "ck")).awaitTermination()
+    assert stream.multi.read().count() == 52
+    assert stream.multi_list_places().count() == 50
+
+
 def test_report_follows_a_name_that_an_earlier_record_replaces(spark, tmp_path):
     landing, stream = str(tmp_path / "landing"), StagingStream(spark, str(tmp_path / "state"), multi_list=True)
     batches = [

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waymark import schemas
 from waymark.operators import reports, survivorship
-from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, first_per_key, member_position, normalize_missing
+from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, first_per_key, member_position, normalize_missing, of_archives
 from waymark.plans.publish import publish_upsert
 from waymark.plans.storage import AppendTable, BucketedTable, VersionedTable
 from waymark.session import checkpoint_dir
@@ -85,11 +85,14 @@ class StagingStream:
             publish_upsert(self.golden, survivorship.promote(places, self.entries).checkpoint(), on_invalid="skip")
 
     def _report(self, batch: DataFrame) -> None:
-        """Add the present report rows of the archives from the batch's first to its last."""
+        """Add the present report rows of the batch's archives."""
         first, last = batch.agg(F.min("archive_id"), F.max("archive_id")).first()
         archive = F.col("archive_id")
         # By this range the scan skips the files of batches with other archives.
-        rows = first_rows(self.staged.read().where(archive.between(first, last) | archive.isNull()))
+        near = self.staged.read().where(archive.between(first, last) | archive.isNull())
+        # Dealt by archive and place, the rows need no second shuffle for the report.
+        dealt = of_archives(near, batch).select(*HISTORY_KEY, "name", "member_pos", "ordinal").repartition("archive_id", "cid")
+        rows = first_per_key(dealt, HISTORY_KEY, ["member_pos", "ordinal"], ["name"])
         version = (self.multi.read().agg(F.max("version")).first()[0] or 0) + 1
         self.multi.append(reports.multi_list_places(rows).withColumn("version", F.lit(version).cast("long")))
 
