@@ -10,7 +10,8 @@ RECORD = ("cid", "type", "name", "latitude", "longitude")
 
 
 def _check(history, entries, moments):
-    spans = golden_timeline(history, entries).collect()
+    spans = golden_timeline(history, entries, block_times=1).collect()
+    assert sorted(map(repr, golden_timeline(history, entries).collect())) == sorted(map(repr, spans))
     assert len({(s.cid, s.valid_from) for s in spans}) == len(spans)
     assert all(s.valid_to is None or s.valid_from < s.valid_to for s in spans)
     for t in moments:

@@ -130,7 +130,8 @@ def promote_as_of(spark: SparkSession, folder: str, as_of_ms: int = DEFAULT_AS_O
 
 def golden_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each place's promoted record with the time span in which it held."""
-    return timeline.golden_timeline(history(spark, folder), tables.coordinate_entries(spark, folder))
+    log = tables.observations(spark, folder)
+    return timeline.golden_timeline(history(spark, folder), tables.coordinate_entries(spark, folder), moments=log)
 
 
 def promotion_rejects(spark: SparkSession, folder: str) -> DataFrame:
