@@ -21,3 +21,9 @@ def test_records_are_not_sorted_before_their_shuffle(log):
     assert staged.count() == 6
     steps = plan(staged)
     assert steps.count("Exchange ") == 1 and steps.rindex("SortAggregate") < steps.index("Exchange ")
+
+
+def test_repaired_records_are_not_sorted_before_their_shuffle(log):
+    staged, _ = staging.repair_keys(log)
+    steps = plan(staged)
+    assert steps.count("Exchange ") == 1 and steps.rindex("SortAggregate") < steps.index("Exchange ")
