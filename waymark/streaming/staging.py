@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waymark import schemas
 from waymark.operators import reports, survivorship
-from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, first_per_key, member_position, normalize_missing, of_archives
+from waymark.operators.staging import HISTORY_COLUMNS, HISTORY_KEY, first_per_key, member_position, normalize_missing, of_archives, of_places
 from waymark.plans.publish import publish_upsert
 from waymark.plans.storage import AppendTable, BucketedTable, VersionedTable
 from waymark.session import checkpoint_dir
@@ -55,7 +55,8 @@ def observation_stream(spark: SparkSession, source: str, max_files_per_trigger:
 def first_rows(rows: DataFrame) -> DataFrame:
     """The first row per history key, with its place in the archive."""
     values = [c for c in STAGED.fieldNames() if c not in HISTORY_KEY]
-    return first_per_key(rows, HISTORY_KEY, ["member_pos", "ordinal"], values).select(*STAGED.fieldNames())
+    dealt = rows.select(*STAGED.fieldNames()).repartition("archive_id")
+    return first_per_key(dealt, HISTORY_KEY, ["member_pos", "ordinal"], values).select(*STAGED.fieldNames())
 
 
 class StagingStream:
@@ -81,7 +82,7 @@ class StagingStream:
         if self.multi is not None:
             self._report(batch)
         if self.golden is not None:
-            places = first_rows(self.staged.read().join(batch.select("cid").distinct(), "cid", "left_semi"))
+            places = first_rows(of_places(self.staged.read(), batch))
             publish_upsert(self.golden, survivorship.promote(places, self.entries).checkpoint(), on_invalid="skip")
 
     def _report(self, batch: DataFrame) -> None:
