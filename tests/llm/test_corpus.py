@@ -77,6 +77,21 @@ def test_bit_maps_keep_every_pair_at_the_limit(spark):
     assert 10 not in kept
 
 
+def test_long_rows_stay_in_place_while_the_ids_are_few(spark, monkeypatch):
+    """Whole texts and sketches are picked without a shuffle, however large their table is; many ids give the same rows."""
+    monkeypatch.setattr(near_duplicates, "_SENT_IDS", 10)
+    rows = spark.range(1000).selectExpr("id", "repeat('x', 100) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for n, shuffled in [(10, False), (11, True)]:
+            found = near_duplicates._among(rows, spark.range(n).select("id"))
+            assert sorted(r.id for r in found.collect()) == list(range(n))
+            assert ("SortMergeJoin" in found._jdf.queryExecution().toString()) == shuffled
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("limits", [{}, {"crowded": 2, "runs_per_bucket": 40}])
 def test_repeated_bytes_equal_brute_force(docs, limits):
     rows = {r.doc_id: (r.text or "").encode() for r in docs.collect() if r.doc_id is not None}

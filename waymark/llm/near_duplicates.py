@@ -54,6 +54,9 @@ _LEAST_ESTIMATE = SIMILARITY / 100 - 5.5 * float(np.sqrt(SIMILARITY * (100 - SIM
 #: Size of the bit maps; a power of two.
 _BITS = 2048
 
+#: Ids sent to every task to pick rows with; they take about 100 MB there. Longer lists are joined by a shuffle.
+_SENT_IDS = 2_000_000
+
 
 def _set_of(text: str | None) -> np.ndarray:
     """Hashes of a text's distinct shingles, in rising order."""
@@ -90,8 +93,14 @@ def _least_shared(retained: int) -> int:
     return int(retained * SIMILARITY / 100 - 5.5 * np.sqrt(retained * SIMILARITY * (100 - SIMILARITY)) / 100)
 
 
-def _meeting(classes: DataFrame, retained: int) -> DataFrame:
-    """``id`` of the classes that share enough of their smallest hashes with others.
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of these ids (a single column). Rows with texts or hashes are long, so they stay where they are if the ids are few."""
+    few = ids.limit(_SENT_IDS + 1).count() <= _SENT_IDS
+    return rows.join(F.broadcast(ids) if few else ids, ids.columns, "left_semi")
+
+
+def _meeting(sketches: DataFrame, classes: DataFrame, retained: int) -> DataFrame:
+    """``id`` of the ``classes`` that share enough of their smallest hashes with others.
 
     Of two whole sets in the same order, the first common value stands early
     in both, as enough others must follow it.
@@ -100,11 +109,10 @@ def _meeting(classes: DataFrame, retained: int) -> DataFrame:
     whole = F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1
     # A whole set may be linked with one that is cut off, and then shows at least as many values.
     leading = F.when(cut_off, F.lit(_SMALLEST)).when(100 * F.col("n") > SIMILARITY * retained, F.greatest(whole, F.lit(_SMALLEST)))
-    smallest = classes.select(
-        "id",
-        F.when(cut_off, F.lit(_LEAST_MET)).otherwise(F.lit(1)).alias("least"),
-        F.explode(F.slice("sketch", F.lit(1), F.coalesce(leading, whole).cast("int"))).alias("value"),
-    )
+    least = F.when(cut_off, F.lit(_LEAST_MET)).otherwise(F.lit(1))
+    first = sketches.select("id", least.alias("least"), F.slice("sketch", F.lit(1), F.coalesce(leading, whole).cast("int")).alias("first"))
+    # An inner join, as a semi-join would be made before the sketches are shortened.
+    smallest = first.join(classes.select("id"), "id").select("id", "least", F.explode("first").alias("value"))
     shared = smallest.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("value")
     met = smallest.join(shared, "value", "left_semi").groupBy("id", "least").count()
     return met.where(F.col("count") >= F.col("least")).select("id")
@@ -246,13 +254,14 @@ def group_near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
     copies = saved(
         known.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "id")).alias("first")).select("fingerprint", "first.*"), "classes"
     )
-    classes = known.select("id", F.col("n_shingles").alias("n"), "sketch").join(copies.select("id"), "id", "left_semi")
-    meeting = saved(_meeting(classes, retained), "meeting-classes")
-    listed = saved(_listed(classes.join(meeting, "id", "left_semi"), retained), "inverted-lists")
-    suspects = copies.join(listed.select("id").distinct(), "id", "left_semi")
-    again = texts.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
+    sketches = known.select("id", F.col("n_shingles").alias("n"), "sketch")
+    meeting = saved(_meeting(sketches, copies, retained), "meeting-classes")
+    listed = saved(_listed(_among(sketches, meeting), retained), "inverted-lists")
+    suspects = saved(copies.join(listed.select("id").distinct(), "id", "left_semi"), "suspects")
+    again = _among(texts, suspects.select("doc_id").distinct())
     full = map_texts(again, _full_sets, "fingerprint binary, shingles array<long>, bits array<long>", dropped=("text",))
-    sets = saved(full.join(suspects, ["doc_id", "fingerprint"]).dropDuplicates(["id"]).select("id", "shingles", "bits"), "shingle-sets")
+    found = full.join(suspects, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "fingerprint"])
+    sets = saved(found.select("id", "shingles", "bits"), "shingle-sets")
 
     # Each class against the centre that it meets in most lists. A list's centre is the class with the fewest rarer values.
     centres = listed.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct("at", "id")).alias("centre"))
@@ -273,7 +282,7 @@ def group_near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
     largest = parts.groupBy("value").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("parts"))
     parted = saved(apart.join(largest.where(F.col("parts") > 1), "value"), "lists-in-parts")
     # Shingles that nobody else in these lists has count against every link; this is known from whole sets, without sampling error.
-    common = _common_sizes(sets.join(parted.select("id").distinct(), "id", "left_semi"))
+    common = _common_sizes(_among(sets, parted.select("id").distinct()))
     split = saved(parted.join(common, "id").where(100 * F.col("common") >= SIMILARITY * F.col("n")), "lists-with-common-sizes")
     outside = split.where(F.col("label") != F.col("main")).select(
         "value", *[F.col(c).alias(f"{c}_") for c in ("id", "n", "at", "label", "common")]
