@@ -140,6 +140,7 @@ def test_a_release_changes_all_or_nothing(spark, folder, tmp_path, monkeypatch):
     figures = {r.figure: r.n for r in releases.figures.read().collect()}
     assert figures["history rows inserted"] == 4 and figures["favourites.csv"] == sum(r[0] == "favourites.csv" for r in first)
     assert rows(store.quarantine.read().select("reason")) == [("not_zip",)]
+    assert all(f.endswith(".zstd.parquet") for f in releases.read().inputFiles())
 
     assert rows(release.publish_release(*inputs).upload_files()) == first
     version = releases.current_version()
