@@ -59,6 +59,58 @@ def test_links_between_whole_and_cut_sketches(spark):
     assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in rows}
 
 
+def _edited(random, words, edits):
+    """The words with some of them replaced, left out or followed by a new one."""
+    out = list(words)
+    for _ in range(edits):
+        at = int(random.integers(len(out)))
+        new = [f"new{random.integers(1 << 40)}"]
+        out[at : at + 1] = [new, [], [], [out[at], *new]][random.integers(4)]
+    return out
+
+
+def test_a_large_group_is_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up copies of one text, many of them edited just too much for a link; some are linked with each other only."""
+    random = np.random.default_rng(3)
+    original = [f"w{i}" for i in range(300)]
+    texts = [original] + [_edited(random, original, int(random.integers(1, 16))) for _ in range(240)]
+    for far in range(4):
+        base = _edited(random, original[20 * far :], 14 + far)
+        texts += [base, _edited(random, base, 3), _edited(random, base[:-30], 2)]
+    texts = {i: " ".join(t).split() for i, t in enumerate(texts)}
+    compared, likely = [], near_duplicates._likely
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return likely(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_likely", counted)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(texts)
+    assert len({r.component_id for r in found}) > 20
+    assert sum(compared) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_small_groups_compared_by_differences_equal_brute_force(spark, monkeypatch, exact):
+    """Made-up families of texts, each edited from an earlier one of its family."""
+    monkeypatch.setattr(near_duplicates, "_CROWDED", 2)
+    random = np.random.default_rng(4)
+    texts = []
+    for family in range(30):
+        members = [[f"f{family}w{i}" for i in range(random.integers(12, 260))]]
+        for _ in range(12):
+            source = members[random.integers(len(members))]
+            cut = random.integers(len(source) // 8 + 1)
+            members.append(_edited(random, source[cut:], int(random.integers(1, 2 + len(source) // 25))))
+        texts += members
+    texts = {int(i): t for i, t in zip(random.permutation(len(texts)), texts, strict=True)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(docs, exact).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(texts)
+
+
 def test_bit_maps_keep_every_pair_at_the_limit(spark):
     """Made-up sets of up to 4,000 shingles: pairs with exactly 75 % in common stay, clear misses go."""
     random = np.random.default_rng(5)

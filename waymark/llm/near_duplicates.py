@@ -10,9 +10,11 @@ sketch. Texts that share most shingles share most of their sketches, so:
    rarest hashes are listed: two sketches that share enough must meet in one of
    them, while passages that half the corpus has are hardly listed,
 3. every class is first held against the one centre that it meets most often,
-   which joins large groups without comparing all their members. After that,
-   only members of a list that are still apart are compared, and only if
-   enough of their shingles occur in other texts at all,
+   which joins large groups without comparing all their members. What stays
+   apart in a large group is told by its differences from the centre: two texts
+   of which one is not linked with the centre can only be linked if they differ
+   from it in the same shingles. Elsewhere the members of a list that are still
+   apart are compared, if enough of their shingles occur in other texts at all,
 4. the sketch of the union estimates the similarity and drops clear misses. Bit
    maps of the whole sets tell how many shingles differ at least, which drops
    most of those that lie just below the limit,
@@ -54,6 +56,9 @@ _LEAST_ESTIMATE = SIMILARITY / 100 - 5.5 * float(np.sqrt(SIMILARITY * (100 - SIM
 #: Size of the bit maps; a power of two.
 _BITS = 2048
 
+#: Classes around one centre from which on they are compared by their differences from it.
+_CROWDED = 20
+
 #: Ids sent to every task to pick rows with; they take about 100 MB there. Longer lists are joined by a shuffle.
 _SENT_IDS = 2_000_000
 
@@ -207,6 +212,82 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _around_centres(labels: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Members of large groups that are not linked throughout, as (``id``, ``label``, ``centre``).
+
+    A class that is linked with nothing yet belongs to the group of the centre
+    (``b`` in ``nearest``) that it was held against.
+    """
+    alone = labels.groupBy("label").count().where("count = 1").select("label")
+    moved = (
+        labels.join(alone, "label", "left_semi")
+        .join(nearest.select(F.col("a").alias("id"), "b"), "id")
+        .join(labels.select(F.col("id").alias("b"), F.col("label").alias("centre")), "b")
+        .select("id", "centre")
+    )
+    members = labels.join(moved, "id", "left").select("id", "label", F.coalesce("centre", "label").alias("centre"))
+    sizes = members.groupBy("centre").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("label") != F.col("centre")).alias("apart"))
+    return members.join(sizes.where((F.col("size") >= _CROWDED) & (F.col("apart") > 0)).select("centre"), "centre", "left_semi")
+
+
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """How each member's whole set differs from that of its ``centre``: ``differing`` has the shingles that only one of the two has.
+
+    Two sets that differ in d shingles are linked if (100 + SIMILARITY) * d is at
+    most (100 - SIMILARITY) times the sum of their sizes. ``excess`` is a
+    member's part in this, ``linked`` says whether it holds for the centre.
+    """
+    whole = sets.select("id", "shingles")
+    both = members.join(whole, "id").join(whole.toDF("centre", "of_centre"), "centre")
+    differing = F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles"))
+    size, centre_size = F.size("shingles").cast("long"), F.size("of_centre").cast("long")
+    return (
+        both.select("id", "label", "centre", differing.alias("differing"), size.alias("n"), centre_size.alias("n_centre"))
+        .withColumn("excess", (100 + SIMILARITY) * F.size("differing").cast("long") - (100 - SIMILARITY) * F.col("n"))
+        .withColumn("linked", F.col("excess") <= (100 - SIMILARITY) * F.col("n_centre"))
+        .select("id", "centre", "differing", "excess", "linked", (~F.col("linked") & (F.col("label") != F.col("centre"))).alias("apart"))
+    )
+
+
+def _alike_around_centres(differences: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) around one centre that may be linked, at least one of them ``apart`` from it.
+
+    Two members differ in what only one of them has among its differences. So
+    linked ones have at least (excess + excess) / (2 * (100 + SIMILARITY))
+    differences in common, which is above 0 if one of them is not linked with the
+    centre. Hence one of a member's rarest differences is also one of the other's.
+    """
+    values = differences.select("centre", "id", "apart", "excess", F.explode("differing").alias("value"))
+    held = values.groupBy("centre", "value").agg(F.count(F.lit(1)).alias("times"), F.count_if("apart").alias("times_apart"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("times_apart", "value")))  # at most the differences of a class
+    shared = saved(
+        values.join(held.where((F.col("times") > 1) & (F.col("times_apart") > 0)), ["centre", "value"])
+        .groupBy("centre", "id", "apart", "excess")
+        .agg(by_rarity.alias("values")),
+        "differences",
+    )
+    apart = shared.where("apart").select(
+        "centre", F.col("id").alias("id_"), F.col("excess").alias("excess_"), F.size("values").alias("held_"), F.explode("values.value").alias("value")
+    )
+    least = shared.where("apart").groupBy("centre").agg(F.min("excess").alias("least"))
+    # What only the member itself has among those apart cannot be shared with one of them.
+    others = F.filter("values", lambda v: v["times_apart"] > F.col("apart").cast("int"))
+    share = 2 * (100 + SIMILARITY)
+    rarest = (
+        shared.join(least, "centre")
+        .select("centre", "id", "apart", "excess", others.alias("values"), F.ceil((F.col("excess") + F.col("least")) / share).alias("needed"))
+        .withColumn("held", F.size("values"))
+        .withColumn("values", F.slice("values", F.lit(1), F.greatest(F.lit(0), F.col("held") - F.col("needed") + 1).cast("int")))
+        .select("centre", "id", "apart", "excess", "held", F.posexplode("values.value").alias("at", "value"))
+    )
+    return (
+        rarest.join(apart, ["centre", "value"])
+        .where(~F.col("apart") | (F.col("id") < F.col("id_")))
+        .where(share * F.least(F.col("held") - F.col("at"), F.col("held_")) >= F.col("excess") + F.col("excess_"))
+        .select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b"))
+    )
+
+
 def _follow(labels: DataFrame) -> DataFrame:
     """Replace each label by the label of the class it names."""
     onward = labels.select(F.col("id").alias("label"), F.col("label").alias("next"))
@@ -266,18 +347,26 @@ def group_near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
     # Each class against the centre that it meets in most lists. A list's centre is the class with the fewest rarer values.
     centres = listed.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct("at", "id")).alias("centre"))
     met = listed.join(centres, "value").where((F.col("id") != F.col("centre.id")) & _similar_sizes(F.col("n"), F.col("centre.n")))
-    nearest = (
+    nearest = saved(
         met.groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b"))
         .count()
         .groupBy("a")
-        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        .agg(F.max_by("b", F.struct("count", "b")).alias("b")),
+        "nearest-centres",
     )
     first = saved(_confirmed(_likely(nearest, sets, exact), sets), "links-to-centres")
     joined = suspects.select("id").join(first.toDF("id", "label"), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     labels = saved(_follow(_follow(joined)), "first-labels")
 
-    # What is still apart within a list: members outside its largest part, against all the others.
-    apart = listed.join(labels, "id")
+    # What is still apart in large groups: by the differences from the centre.
+    around = saved(_around_centres(labels, nearest), "large-groups")
+    differences = saved(_differences(around, sets), "differences-from-centres")
+    direct = differences.where(F.col("linked") & (F.col("id") != F.col("centre"))).select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    alike = _alike_around_centres(differences)
+
+    # What is still apart within a list: members outside its largest part, against all the others. A large group is one part.
+    grouped_by_now = labels.join(around.select("id", "centre"), "id", "left").select("id", F.coalesce("centre", "label").alias("label"))
+    apart = listed.join(grouped_by_now, "id")
     parts = apart.groupBy("value", "label").count()
     largest = parts.groupBy("value").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("parts"))
     parted = saved(apart.join(largest.where(F.col("parts") > 1), "value"), "lists-in-parts")
@@ -294,13 +383,14 @@ def group_near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
         .where((F.col("label") == F.col("main")) | (F.col("id_") < F.col("id")))
         .select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b"))
     )
-    others = others.distinct()
+    others = others.union(alike).distinct()
     second = _confirmed(_likely(others, sets, exact), sets)
 
     # From classes back to documents: a document belongs to the group of its class.
     names = copies.select("id", "doc_id")
     links = (
-        first.union(second)
+        first.union(direct)
+        .union(second)
         .join(names.toDF("a", "doc_a"), "a")
         .join(names.toDF("b", "doc_b"), "b")
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
